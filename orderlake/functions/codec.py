@@ -17,7 +17,7 @@ from orderlake.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 # Non-standard number tokens that the order parser accepts (JSON itself has none).
-_NON_NUMERIC_TOKEN = r"(:\s*)[-+]?(NaN|Infinity)(\s*[,}])"
+_NON_NUMERIC_TOKEN = r"(?<pre>:\s*)[-+]?(NaN|Infinity)(?<post>\s*[,}])"
 
 _BYTE_ORDER_MARK = "﻿"
 
@@ -69,7 +69,7 @@ def is_json_object(col: str | Column) -> Column:
     the order parser accepts them.
     """
     c = _col(col)
-    standard = F.regexp_replace(c, _NON_NUMERIC_TOKEN, "${1}0${3}")
+    standard = F.regexp_replace(c, _NON_NUMERIC_TOKEN, "${pre}0${post}")
     trimmed = F.trim(c)
     return (
         c.isNotNull()

@@ -14,14 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import shared_dir
+
 _RUN = "_run"
 
 
 def _runs(df: DataFrame, sort_cols: Sequence[str], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).withColumn(
+    """Range-partition into sorted runs and number them, written once to the checkpoint folder.
+
+    Later steps read the runs in several branches; the reliable checkpoint
+    makes every branch see the same run of every row (two separately planned
+    range shuffles need not draw the same bounds) and cuts the lineage, so a
+    lost executor re-reads the runs instead of recomputing them.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).withColumn(
         _RUN, F.spark_partition_id()
     )
+    return ranged.checkpoint(eager=True)
 
 
 def _all_equal(pairs: Sequence[tuple[Column, Column]]) -> Column:

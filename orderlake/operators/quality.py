@@ -11,8 +11,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.codec import is_json_object
 from orderlake.operators.ordered import with_previous
@@ -103,12 +104,16 @@ def order_price_vs_catalog(silver: DataFrame, products: DataFrame) -> DataFrame:
     return off_list.select("order_id", "product_id", "price", "catalog_min_price", "catalog_max_price")
 
 
-@F.pandas_udf("string")
-def normalize_place_name(names: pd.Series) -> pd.Series:
+def normal_place_names(names: pd.Series) -> pd.Series:
     """Unicode NFC, white space trimmed, lower case: spellings that a reader sees as one place."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
+def normalize_place_name(col: Column) -> Column:
+    """The normal form of a place name column, computed in Arrow batches."""
+    return F.pandas_udf(normal_place_names, T.StringType())(col)
+
+
 def province_spelling_variants(silver: DataFrame) -> DataFrame:
     """Raw province spellings that share a normal form with another spelling.
 

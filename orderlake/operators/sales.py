@@ -8,16 +8,23 @@ exactly as stored, and null is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparts import utc_date, utc_hour, utc_hour_of_day
 from orderlake.operators.metrics import share
 from orderlake.operators.ordered import top_k_per_group
 
-ORDER_COUNT = F.count(F.lit(1)).alias("order_count")
-TOTAL_SALES = F.sum("total_amount").alias("total_sales")
-TOTAL_ITEMS = F.sum("quantity").cast("bigint").alias("total_items")
+def _order_count() -> Column:
+    return F.count(F.lit(1)).alias("order_count")
+
+
+def _total_sales() -> Column:
+    return F.sum("total_amount").alias("total_sales")
+
+
+def _total_items() -> Column:
+    return F.sum("quantity").cast("bigint").alias("total_items")
 
 
 def _timed(silver: DataFrame) -> DataFrame:
@@ -25,11 +32,11 @@ def _timed(silver: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("category").agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+    return silver.groupBy("category").agg(_order_count(), _total_sales(), _total_items())
 
 
 def revenue_by_region_category(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("region", "category").agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+    return silver.groupBy("region", "category").agg(_order_count(), _total_sales(), _total_items())
 
 
 def payment_method_mix(silver: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def payment_method_mix(silver: DataFrame) -> DataFrame:
     all_sales = silver.select(F.sum("total_amount")).scalar()
     return (
         silver.groupBy("payment_method")
-        .agg(ORDER_COUNT, TOTAL_SALES)
+        .agg(_order_count(), _total_sales())
         .select(
             "payment_method",
             "order_count",
@@ -54,7 +61,7 @@ def delivery_status_breakdown(silver: DataFrame) -> DataFrame:
     all_orders = silver.select(F.count(F.lit(1))).scalar()
     return (
         silver.groupBy("delivery_status")
-        .agg(ORDER_COUNT, TOTAL_SALES)
+        .agg(_order_count(), _total_sales())
         .select(
             "delivery_status",
             "order_count",
@@ -92,14 +99,14 @@ def daily_sales_by_province(silver: DataFrame) -> DataFrame:
     return (
         _timed(silver)
         .groupBy(utc_date("timestamp").alias("order_date"), "region", "city_province")
-        .agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+        .agg(_order_count(), _total_sales(), _total_items())
     )
 
 
 def sales_by_hour_of_day(silver: DataFrame) -> DataFrame:
     """The daily profile: each UTC hour of the day pooled over all dates."""
     return _timed(silver).groupBy(utc_hour_of_day("timestamp").alias("hour_of_day")).agg(
-        ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS
+        _order_count(), _total_sales(), _total_items()
     )
 
 
@@ -107,7 +114,7 @@ def average_order_value_by_hour(silver: DataFrame) -> DataFrame:
     return (
         _timed(silver)
         .groupBy(utc_hour("timestamp").alias("hour_start"))
-        .agg(ORDER_COUNT, TOTAL_SALES)
+        .agg(_order_count(), _total_sales())
         .withColumn("avg_order_value", F.col("total_sales") / F.col("order_count"))
     )
 
@@ -116,7 +123,7 @@ def hourly_sales_by_region(silver: DataFrame, duration: str = "1 hour") -> DataF
     """The gold aggregation with an hour window and region only, plus an order count."""
     return (
         silver.groupBy(F.window("timestamp", duration).alias("w"), "region")
-        .agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+        .agg(_order_count(), _total_sales(), _total_items())
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
@@ -130,7 +137,7 @@ def hourly_sales_by_region(silver: DataFrame, duration: str = "1 hour") -> DataF
 
 def sales_rollup_region_province(silver: DataFrame) -> DataFrame:
     """Per place, per region subtotal (province null) and a grand total (both null)."""
-    return silver.rollup("region", "city_province").agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+    return silver.rollup("region", "city_province").agg(_order_count(), _total_sales(), _total_items())
 
 
 def approx_customers_by_hour(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -169,9 +176,9 @@ def customer_order_summary(silver: DataFrame) -> DataFrame:
         silver.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            ORDER_COUNT,
-            TOTAL_SALES,
-            TOTAL_ITEMS,
+            _order_count(),
+            _total_sales(),
+            _total_items(),
             F.min("timestamp").alias("first_order_time"),
             F.max("timestamp").alias("last_order_time"),
         )
@@ -204,7 +211,7 @@ def top_customers_by_revenue(silver: DataFrame, k: int = 20) -> DataFrame:
     per_customer = (
         silver.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+        .agg(_order_count(), _total_sales(), _total_items())
     )
     ranked = top_k_per_group(
         per_customer,
@@ -221,7 +228,7 @@ def top_products_by_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
     per_product = (
         silver.filter(F.col("category").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("category", "product_id")
-        .agg(ORDER_COUNT, TOTAL_SALES, TOTAL_ITEMS)
+        .agg(_order_count(), _total_sales(), _total_items())
     )
     ranked = top_k_per_group(
         per_product,

@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get(SHARED_DIR_KEY, None)
     if value:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
