@@ -11,9 +11,12 @@ JOBS = {name: getattr(reports, name, None) or getattr(ingest, name) for name in
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, small_tables, name):
-    df = JOBS[name](spark, small_tables)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, tables, name):
+    tables_dir = f"{data_root}/{tables}"
+    df = JOBS[name](spark, tables_dir)
     got = df.collect()
-    want = duckdb_rows(small_tables, reference_sql(name))
-    assert len(df.columns) == len(want[0]) if want else True
+    want = duckdb_rows(tables_dir, reference_sql(name))
+    if want:
+        assert len(df.columns) == len(want[0])
     assert same_rows(got, want), diff(got, want)
