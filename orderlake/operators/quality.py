@@ -195,3 +195,54 @@ def archive_file_stats(archive: DataFrame, cap: int = 100) -> DataFrame:
         )
         .withColumn("over_cap", (F.col("lines") - F.col("blank_lines")) > cap)
     )
+
+
+def gold_silver_reconciliation(gold: DataFrame, silver: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Windows where stored gold disagrees with gold rebuilt from stored silver.
+
+    One row per (window_start, region, city_province) present on either side
+    whose sales or items differ, or that only one side has. The rebuild
+    includes open windows, so the last minutes show up as ``silver_only``.
+    """
+    rebuilt = (
+        silver.groupBy(F.window("timestamp", duration).alias("w"), "region", "city_province")
+        .agg(F.sum("total_amount").alias("silver_sales"), F.sum("quantity").cast("bigint").alias("silver_items"))
+        .select(F.col("w.start").alias("window_start"), "region", "city_province", "silver_sales", "silver_items")
+    )
+    stored = gold.select(
+        "window_start", "region", "city_province",
+        F.col("total_sales").alias("gold_sales"), F.col("total_items").alias("gold_items"),
+    )
+    keys = ["window_start", "region", "city_province"]
+    both = stored.join(rebuilt, keys, "full_outer")
+    status = (
+        F.when(F.col("gold_sales").isNull() & F.col("gold_items").isNull(), F.lit("silver_only"))
+        .when(F.col("silver_sales").isNull() & F.col("silver_items").isNull(), F.lit("gold_only"))
+        .when(~F.col("gold_sales").eqNullSafe(F.col("silver_sales")) | ~F.col("gold_items").eqNullSafe(F.col("silver_items")), F.lit("differs"))
+    )
+    return both.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        *keys, "gold_sales", "silver_sales", "gold_items", "silver_items", "status"
+    )
+
+
+def province_coordinate_conflicts(silver: DataFrame) -> DataFrame:
+    """Places whose silver rows carry more than one (latitude, longitude) pair.
+
+    The map draws one point per place; a place listed here would be drawn at
+    its smallest latitude and smallest longitude, which may be no real pair.
+    """
+    pairs = silver.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).groupBy(
+        "region", "city_province", "latitude", "longitude"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        pairs.groupBy("region", "city_province")
+        .agg(
+            F.count(F.lit(1)).alias("coordinate_pairs"),
+            F.sum("_n").alias("orders"),
+            F.min("latitude").alias("min_latitude"),
+            F.max("latitude").alias("max_latitude"),
+            F.min("longitude").alias("min_longitude"),
+            F.max("longitude").alias("max_longitude"),
+        )
+        .filter(F.col("coordinate_pairs") >= 2)
+    )

@@ -251,3 +251,11 @@ def enrich_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "product_dim"),
         keep=("kafka_partition", "kafka_offset"),
     )
+
+
+def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.gold_silver_reconciliation(_gold(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def province_coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.province_coordinate_conflicts(_silver(spark, tables_dir))
