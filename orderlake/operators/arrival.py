@@ -110,23 +110,18 @@ def latest_status(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert a batch of latest statuses into the status table, keyed by order id.
+def reduce_latest_status(entries: DataFrame) -> DataFrame:
+    """Reduce status entries (rows shaped like ``latest_status``) to one per order.
 
-    The newer arrival wins whichever side it is on, so an older arrival never
-    overwrites a newer one; copies add up. Both sides have the columns of
-    ``latest_status``.
+    The newest arrival with a status wins, wherever it sits; copies add up.
     """
-    if current is None:
-        return updates
-    both = current.unionByName(updates)
     newest = F.max(
         F.when(
             F.col("delivery_status").isNotNull(),
             F.struct("status_time", "status_kafka_partition", "status_kafka_offset", "delivery_status"),
         )
     ).alias("_n")
-    return both.groupBy("order_id").agg(newest, F.sum("copies").cast("bigint").alias("copies")).select(
+    return entries.groupBy("order_id").agg(newest, F.sum("copies").cast("bigint").alias("copies")).select(
         "order_id",
         F.col("_n.delivery_status").alias("delivery_status"),
         F.col("_n.status_time").alias("status_time"),
@@ -134,3 +129,13 @@ def merge_latest_status(current: DataFrame | None, updates: DataFrame) -> DataFr
         F.col("_n.status_kafka_partition").alias("status_kafka_partition"),
         F.col("_n.status_kafka_offset").alias("status_kafka_offset"),
     )
+
+
+def merge_latest_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert a batch of latest statuses into a status table keyed by order id.
+
+    An older arrival never overwrites a newer one, whichever side it is on.
+    """
+    if current is None:
+        return updates
+    return reduce_latest_status(current.unionByName(updates))

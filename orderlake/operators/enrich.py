@@ -29,8 +29,13 @@ def dedup_dimension(dim: DataFrame, key: str) -> DataFrame:
 
 
 def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Replace region, province and coordinates with the customer's, by ``customer_id``."""
-    dim = dedup_dimension(customers, "customer_id").select(
+    """Replace region, province and coordinates with the customer's, by ``customer_id``.
+
+    Only the looked-up columns are deduplicated and shuffled; the four values
+    still come from one dimension row, the same for every order.
+    """
+    used = customers.select("customer_id", "region", "city_province", "latitude", "longitude")
+    dim = dedup_dimension(used, "customer_id").select(
         F.col("customer_id").alias("_cust_id"),
         F.col("region").alias("_c_region"),
         F.col("city_province").alias("_c_province"),
@@ -49,7 +54,8 @@ def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enrich_product(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Replace category and price with the product's, by ``product_id``; price becomes double."""
-    dim = dedup_dimension(products, "product_id").select(
+    used = products.select("product_id", "category", "price")
+    dim = dedup_dimension(used, "product_id").select(
         F.col("product_id").alias("_prod_id"),
         F.col("category").alias("_p_category"),
         F.col("price").cast("double").alias("_p_price"),

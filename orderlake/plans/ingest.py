@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderlake.functions.codec import flatten_order, parse_order_json
-from orderlake.operators.arrival import latest_status, merge_latest_status
+from orderlake.streaming.status import StatusLogWriter, read_latest_status
 from orderlake.operators.cleanse import (
     cleanse_fields,
     dedup_orders,
@@ -226,34 +225,20 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream bronze into a status table that keeps each order's latest status; return it.
-
-    Every micro-batch merges its latest statuses into the table's previous
-    version and writes the next version, named by the batch id; a replayed
-    batch rewrites the same version, and a rerun over the same input finds
-    nothing new in the checkpoint.
+    """Stream bronze into a status log and return each order's latest status from it.
+
+    Every micro-batch appends one row per order it touched (that batch's
+    latest status and copy count) to a log partitioned by batch id; a
+    replayed batch rewrites only its own partition, and a rerun over the same
+    input finds nothing new in the checkpoint. Reading the log reduces it to
+    one row per order with a map-side ``max``, so the newest arrival wins
+    whichever batch holds it. A batch costs what it touches, never a rewrite
+    of the whole table.
     """
     ensure_utc(spark)
     work = new_work_dir(spark, "latest_status")
-    table = f"{work}/order_status"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        try:
-            versions = spark.read.parquet(table)
-            before = versions.filter(F.col("version") < batch_id)
-            last = before.select(F.max("version")).scalar()
-            current = before.filter(F.col("version") == last).drop("version")
-        except AnalysisException:
-            current = None
-        merged = merge_latest_status(current, latest_status(batch))
-        merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("version").parquet(table)
-
+    log = f"{work}/order_status_log"
     bronze = stored_table_stream(spark, tables_dir, "order_events")
-    writer = bronze.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work}/_checkpoints/status")
+    writer = bronze.writeStream.foreachBatch(StatusLogWriter(log)).option("checkpointLocation", f"{work}/_checkpoints/status")
     _await(drain_available(writer).start())
-    versions = spark.read.parquet(table)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).select("order_id", "delivery_status", "status_time", "copies")
-
+    return read_latest_status(spark, log).select("order_id", "delivery_status", "status_time", "copies")

@@ -17,6 +17,22 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def streaming_defaults(spark: SparkSession) -> None:
+    """Keep stream state (dedup keys, open windows) in RocksDB unless the session chose a store.
+
+    The default store holds all state on the executor heap; RocksDB keeps it
+    on local disk with a bounded cache, so state that grows with the data
+    does not grow the heap. A checkpoint keeps the store it was started with.
+    """
+    if spark.conf.get(STATE_STORE_KEY, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
