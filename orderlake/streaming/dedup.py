@@ -1,0 +1,79 @@
+"""First-arrival dedup kept in Spark's keyed state store, for long-running silver streams.
+
+``SilverBatchWriter`` finds keys claimed by earlier micro-batches by reading
+a keys table, which costs a scan of every key seen so far on each batch. For
+a stream that runs for months, this module keeps one "seen" flag per key in
+the state store instead (RocksDB by default), so a micro-batch costs lookups
+of its own keys only. Within a micro-batch the earliest copy of each key by
+arrival position wins, exactly as in the batch rule.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from orderlake.operators.cleanse import cleanse_fields, require_geography
+from orderlake.schemas import ARRIVAL_ORDER, ORDER_COLUMNS
+from orderlake.session import streaming_defaults
+from orderlake.sources.files import append_table_sink
+from orderlake.streaming.triggers import AVAILABLE_NOW, apply_trigger
+
+
+def _earliest_copy(order: Sequence[str]):
+    cols = list(order)
+
+    def keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in chunks:
+                pass
+            return
+        best = None
+        for chunk in chunks:
+            if chunk.empty:
+                continue
+            top = chunk.sort_values(cols, kind="mergesort").iloc[:1]
+            if best is None or tuple(top[cols].iloc[0]) < tuple(best[cols].iloc[0]):
+                best = top
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    return keep_first
+
+
+def first_arrival_stream(
+    df: DataFrame,
+    keys: Sequence[str] = ("order_id",),
+    order: Sequence[str] = ARRIVAL_ORDER,
+) -> DataFrame:
+    """The first arrival of each key over the stream's life; later copies never pass.
+
+    Rows of one key in one micro-batch are read in Arrow chunks and only the
+    earliest is kept, so a key with many copies costs a pass over them, not
+    memory for all of them. Null keys form one key.
+    """
+    return df.groupBy(*keys).applyInPandasWithState(
+        _earliest_copy(order),
+        outputStructType=df.schema,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def start_silver_stateful(
+    bronze: DataFrame,
+    silver_path: str,
+    checkpoint: str,
+    trigger: str | None = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Cleanse a bronze stream into silver with the first-arrival rule kept in the state store."""
+    streaming_defaults(bronze.sparkSession)
+    cleaned = cleanse_fields(bronze).select(*ORDER_COLUMNS, *ARRIVAL_ORDER)
+    silver = require_geography(first_arrival_stream(cleaned)).select(*ORDER_COLUMNS)
+    return apply_trigger(append_table_sink(silver, silver_path, checkpoint), trigger).start()
