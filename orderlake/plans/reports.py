@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import arrival, metrics, quality, sales, series, windows
 from orderlake.operators.enrich import assemble_order_event, dedup_dimension
-from orderlake.session import ensure_utc
+from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.tables import read_table
 
 
@@ -167,8 +167,11 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold rebuilt from silver in batch.
 
 
-def gold_batch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.windowed_sales(_silver(spark, tables_dir))
+def gold_batch_windows(spark: SparkSession, tables_dir: str, duration: str = "1 minute") -> DataFrame:
+    """Rebuild gold from silver in batch, open windows included, overwriting a batch gold table."""
+    path = f"{new_work_dir(spark, 'gold_batch')}/gold"
+    windows.windowed_sales(_silver(spark, tables_dir), duration).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def gold_withheld_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
