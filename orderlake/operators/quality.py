@@ -104,14 +104,25 @@ def order_price_vs_catalog(silver: DataFrame, products: DataFrame) -> DataFrame:
     return off_list.select("order_id", "product_id", "price", "catalog_min_price", "catalog_max_price")
 
 
+def _place_name_normalizer():
+    def normal_place_names(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+
+    return normal_place_names
+
+
 def normal_place_names(names: pd.Series) -> pd.Series:
     """Unicode NFC, white space trimmed, lower case: spellings that a reader sees as one place."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+    return _place_name_normalizer()(names)
 
 
 def normalize_place_name(col: Column) -> Column:
-    """The normal form of a place name column, computed in Arrow batches."""
-    return F.pandas_udf(normal_place_names, T.StringType())(col)
+    """The normal form of a place name column, computed in Arrow batches.
+
+    The function is built as a closure so it ships to Python workers by
+    value; workers need no copy of this package.
+    """
+    return F.pandas_udf(_place_name_normalizer(), T.StringType())(col)
 
 
 def province_spelling_variants(silver: DataFrame) -> DataFrame:
