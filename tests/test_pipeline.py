@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import math
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from orderlake.operators.enrich import enrich_customer
@@ -57,3 +61,66 @@ def test_enrichment_accepts_a_streaming_order_side(spark, tiny_tables):
 def test_to_bronze_keeps_every_record(spark, tiny_tables):
     messages = read_table(spark, tiny_tables, "order_messages")
     assert to_bronze(messages).count() == messages.count()
+
+
+_FIELD_TYPES = {
+    "order_id": str, "timestamp": str, "customer_id": str, "product_id": str, "category": str,
+    "price": float, "quantity": int, "total_amount": float, "payment_method": str, "region": str,
+    "city_province": str, "latitude": float, "longitude": float, "delivery_status": str,
+}
+
+
+def _parse_by_hand(value: bytes | None):
+    """The bronze parsing rules, written out in plain Python for comparison."""
+    if value is None:
+        return None
+    text = value.decode("utf-8", "replace")
+    if text.startswith("﻿"):
+        return "either"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return tuple([None] * len(_FIELD_TYPES))
+    if not isinstance(obj, dict):
+        return tuple([None] * len(_FIELD_TYPES))
+    out = []
+    for name, kind in _FIELD_TYPES.items():
+        v = obj.get(name)
+        if isinstance(v, bool) or v is None:
+            out.append(None)
+        elif kind is str:
+            out.append(v if isinstance(v, str) else None)
+        elif kind is float:
+            out.append(float(v) if isinstance(v, (int, float)) else None)
+        else:
+            out.append(v if isinstance(v, int) and -(2**31) <= v < 2**31 else None)
+    return tuple(out)
+
+
+def test_bronze_ingest_matches_hand_parsing(spark, small_tables):
+    from orderlake.plans.ingest import bronze_ingest
+
+    expected = [_parse_by_hand(r["value"]) for r in read_table(spark, small_tables, "order_messages").collect()]
+    expected = [e if e is not None else tuple([None] * len(_FIELD_TYPES)) for e in expected]
+    either = sum(1 for e in expected if e == "either")
+    got = [tuple(r) for r in bronze_ingest(spark, small_tables).collect()]
+
+    def key(row):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    want = Counter(key(e) for e in expected if e != "either")
+    have = Counter(key(g) for g in got)
+    missing = want - have
+    assert not missing, list(missing)[:3]
+    assert sum((have - want).values()) == either
+
+
+def test_medallion_gold_equals_batch_layers(spark, small_tables):
+    from orderlake.operators.windows import closed_windows, windowed_sales
+    from orderlake.operators.cleanse import to_silver
+    from orderlake.plans.ingest import medallion_run
+
+    bronze = to_bronze(read_table(spark, small_tables, "order_messages"))
+    silver = to_silver(bronze)
+    want = closed_windows(windowed_sales(silver), silver).collect()
+    assert same_rows(medallion_run(spark, small_tables).collect(), want)
