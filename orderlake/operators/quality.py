@@ -257,3 +257,38 @@ def province_coordinate_conflicts(silver: DataFrame) -> DataFrame:
         )
         .filter(F.col("coordinate_pairs") >= 2)
     )
+
+
+def payment_method_variants(bronze: DataFrame) -> DataFrame:
+    """Payment method spellings that differ only in letter case, with rows per spelling.
+
+    Upper-case copies split the payment mix into groups of their own.
+    """
+    spellings = bronze.filter(F.col("payment_method").isNotNull()).groupBy(
+        F.col("payment_method").alias("variant")
+    ).agg(F.count(F.lit(1)).alias("records"))
+    normal = spellings.withColumn("normalized", F.lower(F.trim(F.col("variant"))))
+    groups = normal.groupBy(F.col("normalized").alias("_n")).agg(F.count(F.lit(1)).alias("_spellings"))
+    return (
+        normal.join(groups, F.col("normalized") == F.col("_n"))
+        .filter(F.col("_spellings") >= 2)
+        .select("variant", "normalized", "records")
+    )
+
+
+def customer_address_changes(customers: DataFrame) -> DataFrame:
+    """Customer ids whose dimension rows disagree on region, province or coordinates.
+
+    One row per distinct address version of such a customer, with how many
+    rows carry it; lookups keep only one version, so these orders may be
+    placed by an outdated address.
+    """
+    versions = customers.groupBy("customer_id", "region", "city_province", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    counts = versions.groupBy(F.col("customer_id").alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
+    return (
+        versions.join(counts, F.col("customer_id") == F.col("_id"))
+        .filter(F.col("versions") >= 2)
+        .select("customer_id", "region", "city_province", "latitude", "longitude", "rows", "versions")
+    )

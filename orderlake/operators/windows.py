@@ -78,3 +78,35 @@ def withheld_windows(gold: DataFrame, silver: DataFrame, delay: str = "1 minute"
     """Rows of a batch gold rebuild that an append stream over ``silver`` still holds open."""
     bound = _closed_bound(silver, delay, time_col)
     return gold.filter(~(F.col("window_end") <= bound) | bound.isNull())
+
+
+def net_windowed_sales(
+    silver: DataFrame,
+    excluded: tuple[str, ...] = ("cancelled", "returned"),
+    duration: str = "1 minute",
+) -> DataFrame:
+    """Gold's window sums beside the same sums without cancelled and returned orders.
+
+    Gold counts every order as a sale; this adds ``net_sales`` and
+    ``net_items`` so a dashboard can show both. Orders with a null or other
+    status count as net.
+    """
+    is_excluded = F.coalesce(F.col("delivery_status").isin(*excluded), F.lit(False))
+    return (
+        silver.groupBy(tumbling_window("timestamp", duration).alias("window"), *PLACE)
+        .agg(
+            F.sum("total_amount").alias("total_sales"),
+            F.sum("quantity").alias("total_items"),
+            F.coalesce(F.sum(F.when(~is_excluded, F.col("total_amount"))), F.lit(0.0)).alias("net_sales"),
+            F.coalesce(F.sum(F.when(~is_excluded, F.col("quantity"))), F.lit(0)).cast("bigint").alias("net_items"),
+        )
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *PLACE,
+            "total_sales",
+            "total_items",
+            "net_sales",
+            "net_items",
+        )
+    )

@@ -262,3 +262,15 @@ def gold_silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def province_coordinate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.province_coordinate_conflicts(_silver(spark, tables_dir))
+
+
+def payment_method_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.payment_method_variants(_bronze(spark, tables_dir))
+
+
+def customer_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_address_changes(_table(spark, tables_dir, "customer_dim"))
+
+
+def net_sales_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows.net_windowed_sales(_silver(spark, tables_dir))
