@@ -4,7 +4,7 @@ WITH e AS (
               THEN TRY_CAST(trim("timestamp") AS TIMESTAMPTZ) END AS et
   FROM order_events
 ), l AS (
-  SELECT date_trunc('hour', kafka_timestamp) AS hour_start,
+  SELECT time_bucket(INTERVAL 1 HOUR, kafka_timestamp) AS hour_start,
          (epoch_us(kafka_timestamp) - epoch_us(et)) / 1e6 AS lag
   FROM e
 )

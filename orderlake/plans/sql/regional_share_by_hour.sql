@@ -1,5 +1,5 @@
 WITH h AS (
-  SELECT date_trunc('hour', window_start) AS hour_start, region, sum(total_sales) AS total_sales
+  SELECT time_bucket(INTERVAL 1 HOUR, window_start) AS hour_start, region, sum(total_sales) AS total_sales
   FROM sales_windows GROUP BY 1, 2
 )
 SELECT hour_start, region, total_sales,
