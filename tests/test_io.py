@@ -68,7 +68,7 @@ def test_product_csv_round_trip(spark):
 
 def test_kafka_options():
     # Made-up broker and secret.
-    opts = kafka_options("broker:9093", "orders", "earliest", False, sasl_plain_auth("$ConnectionString", "secret"))
+    opts = kafka_options("broker:9093", "orders", "earliest", False, sasl_plain_auth("user", "secret"))
     assert opts["subscribe"] == "orders" and opts["startingOffsets"] == "earliest"
     assert opts["failOnDataLoss"] == "false"
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
