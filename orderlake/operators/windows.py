@@ -60,6 +60,15 @@ def to_gold(silver: DataFrame, duration: str = "1 minute", delay: str = "1 minut
     return windowed_sales(late_data_watermark(silver, delay), duration)
 
 
+def finalized_windows(silver: DataFrame, duration: str = "1 minute", delay: str = "1 minute") -> DataFrame:
+    """Windows emitted once each, after the watermark reaches their end (run in append mode).
+
+    The same plan as ``to_gold``; in a batch query it groups every row, so use
+    ``closed_windows`` there to keep only what a stream would have written.
+    """
+    return to_gold(silver, duration, delay)
+
+
 def _closed_bound(silver: DataFrame, delay: str, time_col: str) -> Column:
     latest = silver.select(F.max(time_col)).scalar()
     return latest - F.expr(f"INTERVAL {delay}")
