@@ -29,11 +29,12 @@ def _runs(df: DataFrame, sort_cols: Sequence[str], partitions: int | None) -> Da
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).withColumn(
-        _RUN, F.spark_partition_id()
-    )
-    return ranged.checkpoint(eager=True)
+    order = [F.col(c).asc_nulls_first() for c in sort_cols]
+    # Without a fixed count, adaptive execution may merge small neighbouring
+    # ranges; merged ranges stay contiguous and in order, which is all the
+    # run logic needs.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn(_RUN, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _all_equal(pairs: Sequence[tuple[Column, Column]]) -> Column:

@@ -124,3 +124,15 @@ def test_medallion_gold_equals_batch_layers(spark, small_tables):
     silver = to_silver(bronze)
     want = closed_windows(windowed_sales(silver), silver).collect()
     assert same_rows(medallion_run(spark, small_tables).collect(), want)
+
+
+def test_silver_and_quarantine_split_bronze_exactly(spark, data_root):
+    from orderlake.plans.ingest import silver_cleanse, silver_reject_quarantine
+
+    for tables in ("sf0.01", "odd"):
+        tables_dir = f"{data_root}/{tables}"
+        bronze = read_table(spark, tables_dir, "order_events").count()
+        kept = silver_cleanse(spark, tables_dir).count()
+        rejected = silver_reject_quarantine(spark, tables_dir)
+        assert kept + rejected.count() == bronze
+        assert rejected.select("kafka_partition", "kafka_offset").distinct().count() == rejected.count()
