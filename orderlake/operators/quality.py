@@ -174,22 +174,26 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def malformed_messages(messages: DataFrame) -> DataFrame:
-    """Topic records whose payload cannot become an order row, with the reason and raw text.
+def payload_problem(value: str | Column = "value") -> Column:
+    """Why a topic payload cannot become an order row, or null when it can.
 
     ``null_value``, ``empty`` (no bytes), or ``not_object`` for anything that is
     not exactly one JSON object. Objects with mistyped or unknown fields pass.
     """
-    text = F.col("value").cast("string")
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.length(F.col("value")) == 0, F.lit("empty"))
-        .when(~is_json_object(text), F.lit("not_object"))
+    v = F.col(value) if isinstance(value, str) else value
+    return (
+        F.when(v.isNull(), F.lit("null_value"))
+        .when(F.length(v) == 0, F.lit("empty"))
+        .when(~is_json_object(v.cast("string")), F.lit("not_object"))
     )
+
+
+def malformed_messages(messages: DataFrame) -> DataFrame:
+    """Topic records whose payload cannot become an order row, with the reason and raw text."""
     return (
-        messages.withColumn("reason", reason)
+        messages.withColumn("reason", payload_problem())
         .filter(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", text.alias("raw_text"))
+        .select("topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_text"))
     )
 
 

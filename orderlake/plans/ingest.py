@@ -19,7 +19,7 @@ from orderlake.operators.cleanse import (
     require_geography,
     silver_rejects,
 )
-from orderlake.operators.quality import malformed_messages
+from orderlake.operators.quality import payload_problem
 from orderlake.plans.layers import to_bronze
 from orderlake.schemas import (
     CUSTOMER_SCHEMA,
@@ -202,20 +202,24 @@ def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the topic: unusable payloads go to a quarantine folder, the rest to bronze."""
+    """Stream the topic: unusable payloads go to a quarantine folder, the rest to bronze.
+
+    Each micro-batch is flagged and split by the flag, so no join is needed;
+    the two writes each read the batch's records once.
+    """
     ensure_utc(spark)
     work = new_work_dir(spark, "quarantine")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        bad = malformed_messages(batch)
-        bad.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH_COLUMN).parquet(f"{work}/quarantine")
-        flagged = bad.select("topic", "partition", "offset", F.lit(True).alias("_bad"))
-        good = batch.join(flagged, ["topic", "partition", "offset"], "left_anti")
-        to_bronze(good).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH_COLUMN).parquet(f"{work}/bronze")
+        flagged = batch.withColumn("reason", payload_problem())
+        bad = flagged.filter(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_text")
+        )
+        good = to_bronze(flagged.filter(F.col("reason").isNull()))
+        for rows, folder in ((bad, "quarantine"), (good, "bronze")):
+            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(BATCH_COLUMN).parquet(f"{work}/{folder}")
 
     writer = _messages(spark, tables_dir).writeStream.foreachBatch(split).option(
         "checkpointLocation", f"{work}/_checkpoints/quarantine"
