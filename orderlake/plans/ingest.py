@@ -31,8 +31,8 @@ from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
 from orderlake.sources.tables import read_table, stored_table_stream
 from orderlake.sources.topic import order_messages, topic_files_source
+from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 from orderlake.streaming.jobs import (
-    BATCH_COLUMN,
     run_medallion,
     silver_stream,
     start_archive,
@@ -216,10 +216,8 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
             "topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_text")
         )
         good = to_bronze(flagged.filter(F.col("reason").isNull()))
-        for rows, folder in ((bad, "quarantine"), (good, "bronze")):
-            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(BATCH_COLUMN).parquet(f"{work}/{folder}")
+        write_batch_partition(bad, f"{work}/quarantine", batch_id)
+        write_batch_partition(good, f"{work}/bronze", batch_id)
 
     writer = _messages(spark, tables_dir).writeStream.foreachBatch(split).option(
         "checkpointLocation", f"{work}/_checkpoints/quarantine"

@@ -10,12 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.operators.arrival import latest_status, reduce_latest_status
-
-BATCH_COLUMN = "batch_id"
-
+from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 
 @dataclass
 class StatusLogWriter:
@@ -24,14 +21,7 @@ class StatusLogWriter:
     log_path: str
 
     def __call__(self, bronze_batch: DataFrame, batch_id: int) -> None:
-        (
-            latest_status(bronze_batch)
-            .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(self.log_path)
-        )
+        write_batch_partition(latest_status(bronze_batch), self.log_path, batch_id)
 
 
 def read_latest_status(spark: SparkSession, log_path: str) -> DataFrame:

@@ -136,3 +136,17 @@ def test_silver_and_quarantine_split_bronze_exactly(spark, data_root):
         rejected = silver_reject_quarantine(spark, tables_dir)
         assert kept + rejected.count() == bronze
         assert rejected.select("kafka_partition", "kafka_offset").distinct().count() == rejected.count()
+
+
+def test_archive_replay_matches_hand_parsing(spark, small_tables):
+    from orderlake.plans.ingest import archive_replay_bronze
+
+    lines = [r["line"] for r in read_table(spark, small_tables, "order_archive").collect()]
+    expected = Counter(_parse_by_hand(line.encode("utf-8")) for line in lines if line.strip())
+    expected.pop("either", None)
+    got = Counter(tuple(r) for r in archive_replay_bronze(spark, small_tables).collect())
+
+    def clean(c):
+        return Counter({tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in k): n for k, n in c.items()})
+
+    assert clean(got) == clean(expected)
