@@ -16,7 +16,13 @@ PLACE = ("region", "city_province")
 
 
 def late_data_watermark(df: DataFrame, delay: str = "1 minute", time_col: str = "timestamp") -> DataFrame:
-    """Track event time so window state is bounded and rows for closed windows are dropped."""
+    """Track event time so window state is bounded and rows for closed windows are dropped.
+
+    A time without zone (``timestamp_ntz``) is read in the session time zone
+    (UTC in these jobs), since watermarks need an instant.
+    """
+    if dict(df.dtypes).get(time_col) == "timestamp_ntz":
+        df = df.withColumn(time_col, F.col(time_col).cast("timestamp"))
     return df.withWatermark(time_col, delay)
 
 

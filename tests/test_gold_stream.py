@@ -79,3 +79,12 @@ def test_batch_gold_splits_into_closed_and_withheld(spark):
     assert {(r["window_start"] - T0).seconds // 60 for r in closed} == {0, 1}
     sums = {(r["window_start"] - T0).seconds // 60: r["total_sales"] for r in gold.collect()}
     assert sums == {0: 25.0, 1: 34.0, 2: 4.0, 3: 64.0}
+
+
+def test_times_without_zone_are_read_as_utc(spark):
+    from orderlake.operators.windows import late_data_watermark
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 30),)], "timestamp timestamp_ntz")
+    out = late_data_watermark(df)
+    assert dict(out.dtypes)["timestamp"] == "timestamp"
+    assert out.first()["timestamp"] == dt.datetime(2024, 1, 1, 0, 0, 30)
