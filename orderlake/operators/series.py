@@ -104,42 +104,80 @@ def sales_trend_rolling_hour(gold: DataFrame, span_micros: int = MICROS_PER_HOUR
     )
 
 
-def sales_forecast_by_province(gold: DataFrame, horizon_hours: int = 6) -> DataFrame:
-    """Forecast hourly sales per place for the next ``horizon_hours`` by a least-squares trend.
-
-    The hourly series of every place spans the whole table's first to last
-    hour, with hours without orders counted as zero. The zero hours need no
-    rows: the sums over the hour index come from closed forms, and only hours
-    with sales add to the sums of y and x*y. Forecasts below zero are
-    clipped to zero. Output: one row per place and future hour, with the
-    fitted slope and intercept and the number of hours fitted.
+def hourly_sales_grid(gold: DataFrame) -> DataFrame:
+    """Sales per place and UTC hour over the whole table's span, hours without orders as 0.
+
+    ``hour_index`` counts hours since the epoch and ``x`` hours since the
+    first hour of the table. The grid is built per place
+    with ``explode`` over the span (no cross join); its size is places times
+    hours in the span, bounded by time, not by the number of orders.
     """
-    hourly = gold.groupBy(*PLACE, utc_hour("window_start").alias("hour_start")).agg(
-        F.sum("total_sales").alias("y")
+    hourly = gold.groupBy(*PLACE, utc_hour("window_start").alias("hour_start")).agg(F.sum("total_sales").alias("y"))
+    index = (F.unix_micros("hour_start") / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    hourly = hourly.select(*[F.col(c).alias(f"_h_{c}") for c in PLACE], index.alias("_h_index"), "y")
+    first = hourly.select(F.min("_h_index")).scalar()
+    last = hourly.select(F.max("_h_index")).scalar()
+    places = gold.select(*PLACE).distinct()
+    grid = places.select(*PLACE, F.explode(F.sequence(first, last)).alias("hour_index"))
+    cond = F.col("hour_index") == F.col("_h_index")
+    for c in PLACE:
+        cond = cond & (F.col(c) == F.col(f"_h_{c}"))
+    return grid.join(hourly, cond, "left").select(
+        *PLACE,
+        "hour_index",
+        (F.col("hour_index") - first).cast("double").alias("x"),
+        F.coalesce("y", F.lit(0.0)).alias("y"),
+    )
+
+
+def fit_trend_with_daily_profile(grid: DataFrame, season_hours: int = 24) -> tuple[DataFrame, DataFrame]:
+    """Least-squares trend per place plus the mean residual per place and hour of the day."""
+    fit = grid.groupBy(*PLACE).agg(
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+        F.regr_intercept("y", "x").alias("_intercept"),
+        F.avg("y").alias("_mean"),
+        F.count(F.lit(1)).alias("fitted_hours"),
+    ).select(*PLACE, "slope", F.coalesce("_intercept", "_mean").alias("intercept"), "fitted_hours")
+    hod = F.pmod(F.col("hour_index"), F.lit(season_hours))
+    residual = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
+    profile = (
+        grid.join(fit, list(PLACE))
+        .groupBy(*PLACE, hod.alias("hour_of_day"))
+        .agg(F.avg(residual).alias("daily_effect"))
     )
-    hour_index = (F.unix_micros("hour_start") / F.lit(MICROS_PER_HOUR)).cast("bigint")
-    first = hourly.select(F.min(hour_index)).scalar()
-    last = hourly.select(F.max(hour_index)).scalar()
-    x = (hour_index - first).cast("double")
-    sums = hourly.groupBy(*PLACE).agg(F.sum("y").alias("sy"), F.sum(x * F.col("y")).alias("sxy"))
-    n = (last - first + 1).cast("double")
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    denom = n * sxx - sx * sx
-    slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    model = (
-        sums.withColumn("slope", slope)
-        .withColumn("intercept", (F.col("sy") - F.col("slope") * sx) / n)
-        .withColumn("fitted_hours", n.cast("bigint"))
+    return fit, profile
+
+
+def sales_forecast_by_province(gold: DataFrame, horizon_hours: int = 6, season_hours: int = 24) -> DataFrame:
+    """Forecast hourly sales per place for the next ``horizon_hours`` hours.
+
+    Each place's hourly series (hours without orders count as zero) gets a
+    least-squares linear trend, plus the place's mean residual for that hour
+    of the day, so a regular daily rhythm carries into the forecast. Hours of
+    the day never seen add nothing. Forecasts below zero are clipped to zero.
+    One row per place and future hour, with the fitted slope (per hour) and
+    intercept (at the table's first hour), the daily effect used and the
+    hours fitted.
+    """
+    grid = hourly_sales_grid(gold)
+    fit, profile = fit_trend_with_daily_profile(grid, season_hours)
+    first = grid.select(F.min("hour_index")).scalar()
+    last = grid.select(F.max("hour_index")).scalar()
+    ahead = (
+        fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"))
+        .withColumn("hour_index", last + F.col("step"))
+        .withColumn("x", (F.col("hour_index") - first).cast("double"))
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step")
-    ahead = model.select("*", steps)
-    future_x = (n - 1 + F.col("step")).cast("double")
-    return ahead.select(
+    keyed = ahead.withColumn("hour_of_day", F.pmod(F.col("hour_index"), F.lit(season_hours)))
+    with_profile = keyed.join(profile, [*PLACE, "hour_of_day"], "left")
+    effect = F.coalesce(F.col("daily_effect"), F.lit(0.0))
+    value = F.col("intercept") + F.col("slope") * F.col("x") + effect
+    return with_profile.select(
         *PLACE,
-        F.timestamp_micros((last + F.col("step")) * F.lit(MICROS_PER_HOUR)).alias("forecast_hour"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * future_x).alias("forecast_sales"),
+        F.timestamp_micros(F.col("hour_index") * F.lit(MICROS_PER_HOUR)).alias("forecast_hour"),
+        F.greatest(F.lit(0.0), value).alias("forecast_sales"),
         "slope",
         "intercept",
+        effect.alias("daily_effect"),
         "fitted_hours",
     )

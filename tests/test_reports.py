@@ -19,32 +19,59 @@ from tests.helpers import bronze_rows, silver_rows
 T0 = dt.datetime(2024, 1, 1)
 
 
-def test_forecast_matches_least_squares_with_zero_hours(spark):
-    rnd = random.Random(11)
+def _gold_rows(series):
+    """Gold rows from {place: {hour offset: sales}}, split over two minutes of each hour."""
     rows = []
-    for place in ("P1", "P2"):
-        for h in range(0, 30):
-            if place == "P2" and h % 4 == 0:
-                continue
-            for m in (0, 17):
-                rows.append((T0 + dt.timedelta(hours=h, minutes=m), T0 + dt.timedelta(hours=h, minutes=m + 1),
-                             "R", place, float(rnd.randint(1, 100) + 3 * h), 1))
-    gold = spark.createDataFrame(rows, GOLD_SCHEMA)
+    for place, hours in series.items():
+        for h, sales in hours.items():
+            start = T0 + dt.timedelta(hours=h)
+            rows.append((start, start + dt.timedelta(minutes=1), "R", place, sales / 2, 1))
+            rows.append((start + dt.timedelta(minutes=17), start + dt.timedelta(minutes=18), "R", place, sales / 2, 1))
+    return rows
+
+
+def test_forecast_matches_brute_force_trend_and_daily_profile(spark):
+    rnd = random.Random(11)
+    series = {
+        "P1": {h: float(rnd.randint(1, 100) + 3 * h) for h in range(30)},
+        "P2": {h: float(rnd.randint(1, 50)) for h in range(30) if h % 4},
+    }
+    gold = spark.createDataFrame(_gold_rows(series), GOLD_SCHEMA)
     got = {(r["city_province"], r["forecast_hour"]): r for r in sales_forecast_by_province(gold, 3).collect()}
+    base = int((T0 - dt.datetime(1970, 1, 1)).total_seconds() // 3600)
     for place in ("P1", "P2"):
-        y = np.zeros(30)
-        for ws, _, _, p, s, _ in rows:
-            if p == place:
-                y[int((ws - T0).total_seconds() // 3600)] += s
-        slope, intercept = np.polyfit(np.arange(30.0), y, 1)
+        x = np.arange(0, 30, dtype=float)
+        y = np.array([series[place].get(h, 0.0) for h in range(30)])
+        slope, intercept = np.polyfit(x, y, 1)
+        resid = y - (intercept + slope * x)
         for step in (1, 2, 3):
+            hx = base + 29 + step
+            same_hod = [resid[i] for i in range(30) if (base + i) % 24 == hx % 24]
+            effect = float(np.mean(same_hod)) if same_hod else 0.0
             r = got[(place, T0 + dt.timedelta(hours=29 + step))]
-            assert math.isclose(r["slope"], slope, rel_tol=1e-9)
-            assert math.isclose(r["intercept"], intercept, rel_tol=1e-9)
-            assert math.isclose(r["forecast_sales"], max(0.0, intercept + slope * (29 + step)), rel_tol=1e-9)
+            assert math.isclose(r["slope"], slope, rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r["intercept"], intercept, rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r["daily_effect"], effect, rel_tol=1e-6, abs_tol=1e-6)
+            assert math.isclose(r["forecast_sales"], max(0.0, intercept + slope * (29 + step) + effect), rel_tol=1e-9, abs_tol=1e-6)
             assert r["fitted_hours"] == 30
 
 
+def test_forecast_beats_the_trend_alone_on_held_out_hours(spark):
+    rnd = random.Random(4)
+    days = 6
+    truth = {h: 200.0 + 2.0 * h + 150.0 * math.sin(2 * math.pi * (h % 24) / 24) + rnd.gauss(0, 10) for h in range(24 * days)}
+    train = {h: v for h, v in truth.items() if h < 24 * days - 6}
+    gold = spark.createDataFrame(_gold_rows({"P": train}), GOLD_SCHEMA)
+    fc = {r["forecast_hour"]: r for r in sales_forecast_by_province(gold, 6).collect()}
+    errors, trend_errors = [], []
+    for h in range(24 * days - 6, 24 * days):
+        r = fc[T0 + dt.timedelta(hours=h)]
+        errors.append(abs(r["forecast_sales"] - truth[h]))
+        trend_errors.append(abs(r["forecast_sales"] - r["daily_effect"] - truth[h]))
+    assert np.mean(errors) < 0.5 * np.mean(trend_errors)
+    assert np.mean(errors) < 40
+
+
 def test_approx_customers_exact_when_small_and_close_when_large(spark):
     rows = [{"timestamp": T0, "customer_id": f"c{i}", "region": "small"} for i in range(19)]
     rows += [{"timestamp": T0, "customer_id": f"c{i % 5000}", "region": "big"} for i in range(20000)]
