@@ -62,3 +62,35 @@ def test_published_messages_parse_back_to_silver(spark, small_tables):
     back = to_bronze(records).withColumn("timestamp", parse_event_time("timestamp")).select(*ORDER_COLUMNS)
     silver = read_table(spark, small_tables, "silver_orders").select(*ORDER_COLUMNS)
     assert back.exceptAll(silver).count() == 0 and silver.exceptAll(back).count() == 0
+
+
+def test_raw_bronze_keeps_payload_text_and_topic_position(spark, small_tables):
+    raw = ingest.bronze_ingest_keep_raw(spark, small_tables)
+    messages = read_table(spark, small_tables, "order_messages")
+    expected = messages.select(
+        F.col("value").cast("string").alias("raw_json"),
+        F.col("topic").alias("kafka_topic"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("timestamp").alias("kafka_timestamp"),
+    )
+    got = raw.select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    parsed = raw.select(*ORDER_COLUMNS)
+    plain = ingest.bronze_ingest(spark, small_tables)
+    assert parsed.exceptAll(plain).count() == 0 and plain.exceptAll(parsed).count() == 0
+
+
+def test_dimension_dedup_keeps_one_whole_row_per_id(spark, data_root):
+    for tables in ("sf0.01", "odd"):
+        tables_dir = f"{data_root}/{tables}"
+        for job, table, key in (
+            (reports.customer_dim_dedup, "customer_dim", "customer_id"),
+            (reports.product_dim_dedup, "product_dim", "product_id"),
+        ):
+            source = read_table(spark, tables_dir, table)
+            first = job(spark, tables_dir)
+            rows = first.collect()
+            assert len(rows) == len({r[key] for r in rows}) == source.select(key).distinct().count()
+            assert first.select(*source.columns).exceptAll(source).count() == 0
+            assert sorted(map(tuple, job(spark, tables_dir).collect()), key=repr) == sorted(map(tuple, rows), key=repr)
