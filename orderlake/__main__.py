@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m orderlake run revenue_by_category --tables s3a://b/tables --out s3a://b/out/rev
     python -m orderlake list
+    spark-submit --py-files orderlake.zip orderlake/__main__.py run revenue_by_category \
+        --tables s3a://b/tables --out s3a://b/out/rev
 
 Jobs are the functions of ``orderlake.plans.reports`` and ``orderlake.plans.ingest`` that take
 (spark, tables_dir). The result is written as Parquet (or ``--format csv``/``json``).
