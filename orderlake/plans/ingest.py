@@ -30,7 +30,7 @@ from orderlake.schemas import (
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
 from orderlake.sources.tables import read_table, stored_table_stream
-from orderlake.sources.topic import order_messages, topic_files_source
+from orderlake.sources.topic import kafka_source, order_messages, topic_files_source
 from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 from orderlake.streaming.jobs import (
     run_medallion,
@@ -55,11 +55,30 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_files_source(spark, tables_dir.rstrip("/"), glob="order_messages.parquet")
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic to bronze: one parsed row per record, appended by a checkpointed stream."""
+def bronze_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    servers: str | None = None,
+    topic: str | None = None,
+    starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = False,
+    auth: dict[str, str] | None = None,
+) -> DataFrame:
+    """Topic to bronze: one parsed row per record, appended by a checkpointed stream.
+
+    With ``servers`` and ``topic`` the records come from Kafka, starting at
+    ``starting_offsets`` (``latest`` makes a first run only record the current
+    offsets) and, with ``fail_on_data_loss=False``, skipping expired offsets
+    after a restart. Without them, the stored topic records in ``tables_dir``
+    are streamed from the first record.
+    """
     ensure_utc(spark)
     work = new_work_dir(spark, "bronze_ingest")
-    _await(start_bronze(_messages(spark, tables_dir), f"{work}/bronze", f"{work}/_checkpoints/bronze"))
+    if servers and topic:
+        messages = kafka_source(spark, servers, topic, starting_offsets, fail_on_data_loss, auth)
+    else:
+        messages = _messages(spark, tables_dir)
+    _await(start_bronze(messages, f"{work}/bronze", f"{work}/_checkpoints/bronze"))
     return spark.read.parquet(f"{work}/bronze").select(*ORDER_COLUMNS)
 
 
@@ -118,11 +137,19 @@ def bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/gold")
 
 
-def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole application over the stored topic: bronze, silver and gold streams in order."""
+def medallion_run(
+    spark: SparkSession,
+    tables_dir: str,
+    triggers: tuple[str | None, str | None, str | None] = (AVAILABLE_NOW, AVAILABLE_NOW, AVAILABLE_NOW),
+) -> DataFrame:
+    """The whole application over the stored topic: bronze, silver and gold streams in order.
+
+    ``triggers`` sets each stage's trigger (drain-and-stop by default); with
+    continuous triggers the call returns only when the streams stop.
+    """
     ensure_utc(spark)
     work = new_work_dir(spark, "medallion")
-    layout = run_medallion(spark, _messages(spark, tables_dir), work)
+    layout = run_medallion(spark, _messages(spark, tables_dir), work, triggers)
     return spark.read.parquet(layout.table("gold"))
 
 
