@@ -233,7 +233,11 @@ def gold_silver_reconciliation(gold: DataFrame, silver: DataFrame, duration: str
     status = (
         F.when(F.col("gold_sales").isNull() & F.col("gold_items").isNull(), F.lit("silver_only"))
         .when(F.col("silver_sales").isNull() & F.col("silver_items").isNull(), F.lit("gold_only"))
-        .when(~F.col("gold_sales").eqNullSafe(F.col("silver_sales")) | ~F.col("gold_items").eqNullSafe(F.col("silver_items")), F.lit("differs"))
+        .when(
+            ~F.col("gold_sales").eqNullSafe(F.col("silver_sales"))
+            | ~F.col("gold_items").eqNullSafe(F.col("silver_items")),
+            F.lit("differs"),
+        )
     )
     return both.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         *keys, "gold_sales", "silver_sales", "gold_items", "silver_items", "status"

@@ -187,7 +187,9 @@ def customer_order_summary(silver: DataFrame) -> DataFrame:
 
 def repeat_customer_rate(silver: DataFrame) -> DataFrame:
     """Customers, how many ordered twice or more, and that fraction."""
-    per_customer = silver.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = (
+        silver.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    )
     return per_customer.agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("n") >= 2, True)).alias("repeat_customers"),

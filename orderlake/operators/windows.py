@@ -80,7 +80,9 @@ def _closed_bound(silver: DataFrame, delay: str, time_col: str) -> Column:
     return latest - F.expr(f"INTERVAL {delay}")
 
 
-def closed_windows(gold: DataFrame, silver: DataFrame, delay: str = "1 minute", time_col: str = "timestamp") -> DataFrame:
+def closed_windows(
+    gold: DataFrame, silver: DataFrame, delay: str = "1 minute", time_col: str = "timestamp"
+) -> DataFrame:
     """Rows of a batch gold rebuild that an append stream over ``silver`` has written.
 
     A window is closed once its end is at or before the latest event time
@@ -89,7 +91,9 @@ def closed_windows(gold: DataFrame, silver: DataFrame, delay: str = "1 minute",
     return gold.filter(F.col("window_end") <= _closed_bound(silver, delay, time_col))
 
 
-def withheld_windows(gold: DataFrame, silver: DataFrame, delay: str = "1 minute", time_col: str = "timestamp") -> DataFrame:
+def withheld_windows(
+    gold: DataFrame, silver: DataFrame, delay: str = "1 minute", time_col: str = "timestamp"
+) -> DataFrame:
     """Rows of a batch gold rebuild that an append stream over ``silver`` still holds open."""
     bound = _closed_bound(silver, delay, time_col)
     return gold.filter(~(F.col("window_end") <= bound) | bound.isNull())

@@ -157,7 +157,8 @@ def topic_archive_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the topic's payloads as capped JSON-lines files; return the archived lines."""
     ensure_utc(spark)
     work = new_work_dir(spark, "archive")
-    _await(start_archive(_messages(spark, tables_dir), f"{work}/archive", f"{work}/_checkpoints/archive", AVAILABLE_NOW))
+    messages = _messages(spark, tables_dir)
+    _await(start_archive(messages, f"{work}/archive", f"{work}/_checkpoints/archive", AVAILABLE_NOW))
     return spark.read.text(f"{work}/archive").select(F.col("value").alias("line"))
 
 
@@ -209,14 +210,16 @@ def publish_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the customer dimension as CSV with a header and read it back with its schema."""
     work = new_work_dir(spark, "customer_csv")
-    csv_dimension_sink(read_table(spark, tables_dir, "customer_dim").select(*CUSTOMER_SCHEMA.fieldNames()), f"{work}/customers")
+    customers = read_table(spark, tables_dir, "customer_dim").select(*CUSTOMER_SCHEMA.fieldNames())
+    csv_dimension_sink(customers, f"{work}/customers")
     return csv_dimension_scan(spark, f"{work}/customers", CUSTOMER_SCHEMA)
 
 
 def product_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the product catalog as CSV with a header and read it back with its schema."""
     work = new_work_dir(spark, "product_csv")
-    csv_dimension_sink(read_table(spark, tables_dir, "product_dim").select(*PRODUCT_SCHEMA.fieldNames()), f"{work}/products")
+    products = read_table(spark, tables_dir, "product_dim").select(*PRODUCT_SCHEMA.fieldNames())
+    csv_dimension_sink(products, f"{work}/products")
     return csv_dimension_scan(spark, f"{work}/products", PRODUCT_SCHEMA)
 
 
@@ -268,6 +271,8 @@ def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "latest_status")
     log = f"{work}/order_status_log"
     bronze = stored_table_stream(spark, tables_dir, "order_events")
-    writer = bronze.writeStream.foreachBatch(StatusLogWriter(log)).option("checkpointLocation", f"{work}/_checkpoints/status")
+    writer = bronze.writeStream.foreachBatch(StatusLogWriter(log)).option(
+        "checkpointLocation", f"{work}/_checkpoints/status"
+    )
     _await(drain_available(writer).start())
     return read_latest_status(spark, log).select("order_id", "delivery_status", "status_time", "copies")
