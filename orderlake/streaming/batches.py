@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the ``batch_id`` partition of the Parquet table at ``path`` with ``df``."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Replace the ``batch_id`` partition of the table at ``path`` with ``df``.
+
+    Parquet uses dynamic partition overwrite; Delta (where installed) uses
+    ``replaceWhere`` on the batch id, which commits atomically.
+    """
+    writer = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(BATCH_COLUMN)
+    if fmt == "delta":
+        writer = writer.option("replaceWhere", f"{BATCH_COLUMN} = {int(batch_id)}")
+    else:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.format(fmt).save(path)
