@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import salted_join
 from orderlake.schemas import ORDER_COLUMNS
 
 
@@ -28,6 +29,19 @@ def dedup_dimension(dim: DataFrame, key: str) -> DataFrame:
     return dim.groupBy(key).agg(best).select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
+def lookup(orders: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
+    """Left join of orders to a dimension with one row per key.
+
+    Batch orders go through ``salted_join``, so a customer or product with a
+    large share of the orders is spread over many tasks. A streaming order
+    side is joined directly (stream-static join): its key counts are unknown
+    until the stream has run.
+    """
+    if orders.isStreaming:
+        return orders.join(dim, orders[key] == dim[dim_key], "left")
+    return salted_join(orders, dim, [(key, dim_key)], "left")
+
+
 def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Replace region, province and coordinates with the customer's, by ``customer_id``.
 
@@ -42,7 +56,7 @@ def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("latitude").alias("_c_lat"),
         F.col("longitude").alias("_c_lon"),
     )
-    joined = orders.join(dim, orders["customer_id"] == dim["_cust_id"], "left")
+    joined = lookup(orders, dim, "customer_id", "_cust_id")
     return (
         joined.withColumn("region", F.col("_c_region"))
         .withColumn("city_province", F.col("_c_province"))
@@ -60,7 +74,7 @@ def enrich_product(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.col("category").alias("_p_category"),
         F.col("price").cast("double").alias("_p_price"),
     )
-    joined = orders.join(dim, orders["product_id"] == dim["_prod_id"], "left")
+    joined = lookup(orders, dim, "product_id", "_prod_id")
     return (
         joined.withColumn("category", F.col("_p_category"))
         .withColumn("price", F.col("_p_price"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.codec import is_json_object
+from orderlake.operators.joins import salted_join
 from orderlake.operators.ordered import with_previous
 from orderlake.schemas import ORDER_COLUMNS
 
@@ -44,9 +45,8 @@ def orders_missing_dimension(bronze: DataFrame, customers: DataFrame, products:
     """Rows whose non-null customer or product id has no dimension row."""
     cust = _key_flags(customers, "customer_id", "_has_c")
     prod = _key_flags(products, "product_id", "_has_p")
-    joined = bronze.join(cust, bronze["customer_id"] == cust["__has_c_key"], "left").join(
-        prod, bronze["product_id"] == prod["__has_p_key"], "left"
-    )
+    with_customer = salted_join(bronze, cust, [("customer_id", "__has_c_key")], "left")
+    joined = salted_join(with_customer, prod, [("product_id", "__has_p_key")], "left")
     missing_c = F.col("customer_id").isNotNull() & F.col("_has_c").isNull()
     missing_p = F.col("product_id").isNotNull() & F.col("_has_p").isNull()
     return joined.filter(missing_c | missing_p).select(
@@ -70,15 +70,11 @@ def order_geo_mismatch(bronze: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("region").alias("_a_region"),
         F.col("city_province").alias("_a_province"),
     ).distinct()
-    known = bronze.join(
-        addresses.select("_a_id").distinct(), bronze["customer_id"] == F.col("_a_id"), "left_semi"
-    )
-    same = (
-        (F.col("customer_id") == F.col("_a_id"))
-        & F.col("region").eqNullSafe(F.col("_a_region"))
-        & F.col("city_province").eqNullSafe(F.col("_a_province"))
+    known = salted_join(bronze, addresses.select("_a_id").distinct(), [("customer_id", "_a_id")], "left_semi")
+    same_place = F.col("region").eqNullSafe(F.col("_a_region")) & F.col("city_province").eqNullSafe(
+        F.col("_a_province")
     )
-    return known.join(addresses, same, "left_anti").select(
+    return salted_join(known, addresses, [("customer_id", "_a_id")], "left_anti", extra=same_place).select(
         "kafka_partition",
         "kafka_offset",
         "order_id",
@@ -97,9 +93,9 @@ def order_price_vs_catalog(silver: DataFrame, products: DataFrame) -> DataFrame:
         F.min("_p_price").alias("catalog_min_price"), F.max("_p_price").alias("catalog_max_price")
     )
     listed = prices.distinct()
-    charged = silver.filter(F.col("price") > 0).join(ranges, F.col("product_id") == F.col("_p_id"), "inner")
-    off_list = charged.drop("_p_id").join(
-        listed, (F.col("product_id") == F.col("_p_id")) & (F.col("price") == F.col("_p_price")), "left_anti"
+    charged = salted_join(silver.filter(F.col("price") > 0), ranges, [("product_id", "_p_id")], "inner")
+    off_list = salted_join(
+        charged.drop("_p_id"), listed, [("product_id", "_p_id")], "left_anti", extra=F.col("price") == F.col("_p_price")
     )
     return off_list.select("order_id", "product_id", "price", "catalog_min_price", "catalog_max_price")
 
