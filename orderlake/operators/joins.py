@@ -48,14 +48,19 @@ def salted_join(
     null_safe: bool = False,
     spread: int = 32,
     hot_share: float = 0.001,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``other`` on column pairs ``on``, spreading hot keys of the first pair.
 
     Column names of the two sides must differ. ``extra`` adds a condition;
-    ``null_safe`` makes the key pairs match null to null.
+    ``null_safe`` makes the key pairs match null to null. ``hot`` passes a
+    hot-key list from ``hot_keys`` to reuse; any list gives the same result,
+    it only decides which keys are spread.
     """
     fact_key, other_key = on[0]
-    hot = F.broadcast(hot_keys(facts, fact_key, hot_share, null_safe))
+    if hot is None:
+        hot = hot_keys(facts, fact_key, hot_share, null_safe)
+    hot = F.broadcast(hot)
     is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
 
     row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(spread))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.codec import is_json_object
-from orderlake.operators.joins import salted_join
+from orderlake.operators.joins import hot_keys, salted_join
 from orderlake.operators.ordered import with_previous
 from orderlake.schemas import ORDER_COLUMNS
 
@@ -70,11 +70,12 @@ def order_geo_mismatch(bronze: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("region").alias("_a_region"),
         F.col("city_province").alias("_a_province"),
     ).distinct()
-    known = salted_join(bronze, addresses.select("_a_id").distinct(), [("customer_id", "_a_id")], "left_semi")
+    hot = hot_keys(bronze, "customer_id")
+    known = salted_join(bronze, addresses.select("_a_id").distinct(), [("customer_id", "_a_id")], "left_semi", hot=hot)
     same_place = F.col("region").eqNullSafe(F.col("_a_region")) & F.col("city_province").eqNullSafe(
         F.col("_a_province")
     )
-    return salted_join(known, addresses, [("customer_id", "_a_id")], "left_anti", extra=same_place).select(
+    return salted_join(known, addresses, [("customer_id", "_a_id")], "left_anti", extra=same_place, hot=hot).select(
         "kafka_partition",
         "kafka_offset",
         "order_id",
@@ -93,9 +94,16 @@ def order_price_vs_catalog(silver: DataFrame, products: DataFrame) -> DataFrame:
         F.min("_p_price").alias("catalog_min_price"), F.max("_p_price").alias("catalog_max_price")
     )
     listed = prices.distinct()
-    charged = salted_join(silver.filter(F.col("price") > 0), ranges, [("product_id", "_p_id")], "inner")
+    positive = silver.filter(F.col("price") > 0)
+    hot = hot_keys(positive, "product_id")
+    charged = salted_join(positive, ranges, [("product_id", "_p_id")], "inner", hot=hot)
     off_list = salted_join(
-        charged.drop("_p_id"), listed, [("product_id", "_p_id")], "left_anti", extra=F.col("price") == F.col("_p_price")
+        charged.drop("_p_id"),
+        listed,
+        [("product_id", "_p_id")],
+        "left_anti",
+        extra=F.col("price") == F.col("_p_price"),
+        hot=hot,
     )
     return off_list.select("order_id", "product_id", "price", "catalog_min_price", "catalog_max_price")
 
