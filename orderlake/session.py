@@ -40,20 +40,28 @@ def shared_dir(spark: SparkSession) -> str:
     executor can reach them. On a cluster the setting must be present. Only a
     local session without it gets a private folder, as in tests.
     """
+    context = _context(spark)
     value = spark.conf.get(SHARED_DIR_KEY, None)
     if value:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(value)
+        if context is not None and context.getCheckpointDir() is None:
+            context.setCheckpointDir(value)
         return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"{SHARED_DIR_KEY} must name a shared folder on a cluster")
     value = tempfile.mkdtemp(prefix="orderlake-")
     spark.conf.set(SHARED_DIR_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
+    context.setCheckpointDir(value)
     return value
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect client."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of a job under the shared folder."""
     path = f"{shared_dir(spark)}/orderlake/{name}-{uuid.uuid4().hex}"
