@@ -181,3 +181,49 @@ def sales_forecast_by_province(gold: DataFrame, horizon_hours: int = 6, season_h
         effect.alias("daily_effect"),
         "fitted_hours",
     )
+
+
+def forecast_backtest_by_province(gold: DataFrame, holdout_hours: int = 6, season_hours: int = 24) -> DataFrame:
+    """Held-out accuracy of the hourly forecast per place.
+
+    The last ``holdout_hours`` hours of the table are held out; the trend and
+    daily profile are fitted on the hours before them, exactly as the
+    forecast does, and the held-out hours are predicted. ``mae`` is the mean
+    absolute error; ``naive_mae`` is that of repeating the same hour one day
+    earlier (null when the series is shorter than a day), the usual baseline.
+    """
+    grid = hourly_sales_grid(gold)
+    last = grid.select(F.max("hour_index")).scalar()
+    cutoff = last - holdout_hours
+    train = grid.filter(F.col("hour_index") <= cutoff)
+    test = grid.filter(F.col("hour_index") > cutoff)
+    fit, profile = fit_trend_with_daily_profile(train, season_hours)
+    hod = F.pmod(F.col("hour_index"), F.lit(season_hours))
+    predicted = (
+        test.withColumn("hour_of_day", hod)
+        .join(fit, list(PLACE))
+        .join(profile, [*PLACE, "hour_of_day"], "left")
+        .withColumn(
+            "forecast",
+            F.greatest(
+                F.lit(0.0),
+                F.col("intercept") + F.col("slope") * F.col("x") + F.coalesce(F.col("daily_effect"), F.lit(0.0)),
+            ),
+        )
+    )
+    day_before = grid.select(
+        *[F.col(c).alias(f"_p_{c}") for c in PLACE],
+        (F.col("hour_index") + season_hours).alias("_p_hour"),
+        F.col("y").alias("naive"),
+    )
+    cond = F.col("hour_index") == F.col("_p_hour")
+    for c in PLACE:
+        cond = cond & (F.col(c) == F.col(f"_p_{c}"))
+    scored = predicted.join(day_before, cond, "left")
+    return scored.groupBy(*PLACE).agg(
+        F.count(F.lit(1)).alias("holdout_hours"),
+        F.avg(F.abs(F.col("forecast") - F.col("y"))).alias("mae"),
+        F.avg(F.abs(F.col("naive") - F.col("y"))).alias("naive_mae"),
+        F.sum("y").alias("actual_sales"),
+        F.sum("forecast").alias("forecast_sales"),
+    )

@@ -325,3 +325,8 @@ def customer_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_sales_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold window sums beside the same sums without cancelled and returned orders."""
     return windows.net_windowed_sales(_silver(spark, tables_dir))
+
+
+def forecast_backtest_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the hourly sales forecast per place, beside a same-hour-yesterday baseline."""
+    return series.forecast_backtest_by_province(_gold(spark, tables_dir))

@@ -141,3 +141,20 @@ def test_dimension_dedup_is_deterministic_and_enrichment_keeps_every_order(spark
     assert (out["o1"]["region"], out["o1"]["price"], out["o1"]["total_amount"]) == ("R1", 1000.0, 2000.0)
     assert out["o2"]["region"] is None and out["o2"]["price"] is None and out["o2"]["total_amount"] is None
     assert out["o3"]["category"] is None and out["o3"]["total_amount"] is None
+
+
+def test_backtest_matches_forecasting_the_held_out_hours(spark):
+    from orderlake.operators.series import forecast_backtest_by_province
+
+    rnd = random.Random(8)
+    truth = {h: 100.0 + h + 80.0 * math.sin(2 * math.pi * (h % 24) / 24) + rnd.gauss(0, 5) for h in range(72)}
+    gold = spark.createDataFrame(_gold_rows({"P": truth}), GOLD_SCHEMA)
+    train = spark.createDataFrame(_gold_rows({"P": {h: v for h, v in truth.items() if h < 66}}), GOLD_SCHEMA)
+    fc = {r["forecast_hour"]: r["forecast_sales"] for r in sales_forecast_by_province(train, 6).collect()}
+    errors = [abs(fc[T0 + dt.timedelta(hours=h)] - truth[h]) for h in range(66, 72)]
+    naive = [abs(truth[h - 24] - truth[h]) for h in range(66, 72)]
+    r = forecast_backtest_by_province(gold, 6).first()
+    assert r["holdout_hours"] == 6
+    assert math.isclose(r["mae"], float(np.mean(errors)), rel_tol=1e-9)
+    assert math.isclose(r["naive_mae"], float(np.mean(naive)), rel_tol=1e-9)
+    assert r["mae"] < r["naive_mae"]
