@@ -139,3 +139,31 @@ def merge_latest_status(current: DataFrame | None, updates: DataFrame) -> DataFr
     if current is None:
         return updates
     return reduce_latest_status(current.unionByName(updates))
+
+
+def status_change_durations(bronze: DataFrame) -> DataFrame:
+    """How long orders stay in a status before the next one arrives, per status change.
+
+    For each order, copies with a status are taken in arrival order; every
+    consecutive pair with different statuses is a change from the earlier to
+    the later, timed by the difference of their broker times. One row per
+    (from_status, to_status) with the number of changes, distinct orders, and
+    the mean, shortest and longest time in seconds.
+    """
+    rows = bronze.filter(F.col("order_id").isNotNull() & F.col("delivery_status").isNotNull()).select(
+        "order_id", *ARRIVAL_ORDER, "delivery_status"
+    )
+    paired = with_previous(
+        rows, keys=["order_id"], order=list(ARRIVAL_ORDER), carry=["delivery_status", "kafka_timestamp"]
+    )
+    changes = paired.filter(F.col("has_prev") & (F.col("prev_delivery_status") != F.col("delivery_status")))
+    seconds = seconds_between("kafka_timestamp", "prev_kafka_timestamp")
+    return changes.groupBy(
+        F.col("prev_delivery_status").alias("from_status"), F.col("delivery_status").alias("to_status")
+    ).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.min(seconds).alias("min_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )

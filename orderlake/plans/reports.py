@@ -330,3 +330,8 @@ def net_sales_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_backtest_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of the hourly sales forecast per place, beside a same-hour-yesterday baseline."""
     return series.forecast_backtest_by_province(_gold(spark, tables_dir))
+
+
+def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive status changes of an order, summarised per status change."""
+    return arrival.status_change_durations(_bronze(spark, tables_dir))
