@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.codec import parse_event_time
-from orderlake.functions.timeparts import seconds_between, utc_date, utc_hour
+from orderlake.functions.timeparts import MICROS_PER_SECOND, seconds_between, utc_date, utc_floor, utc_hour
+from orderlake.operators.cleanse import cleanse_fields, first_arrivals, require_geography
 from orderlake.operators.ordered import latest_before, with_previous
-from orderlake.schemas import ARRIVAL_ORDER
+from orderlake.schemas import ARRIVAL_ORDER, ORDER_COLUMNS
 
 
 def ingest_lag_by_hour(bronze: DataFrame, watermark_seconds: float = 60.0) -> DataFrame:
@@ -167,3 +168,40 @@ def status_change_durations(bronze: DataFrame) -> DataFrame:
         F.min(seconds).alias("min_seconds"),
         F.max(seconds).alias("max_seconds"),
     )
+
+
+def gold_late_rows(
+    bronze: DataFrame,
+    trigger_seconds: int = 60,
+    delay_minutes: int = 1,
+    window_minutes: int = 1,
+) -> DataFrame:
+    """Silver rows that the gold stream would drop as late under a fixed trigger interval.
+
+    Silver is rebuilt from bronze, keeping each order's first arrival time.
+    Micro-batches are cut every ``trigger_seconds`` of arrival time. A batch's
+    watermark is the latest event time seen in all earlier batches minus the
+    delay, and a row is late when its window ends at or before it. Nothing
+    is late in the first batch. The per-batch table has one row per batch,
+    so its size follows the time span, not the number of orders.
+    """
+    firsts = require_geography(first_arrivals(cleanse_fields(bronze).select(*ORDER_COLUMNS, *ARRIVAL_ORDER)))
+    timed = firsts.filter(F.col("timestamp").isNotNull()).select(
+        "order_id",
+        F.col("timestamp").alias("event_time"),
+        F.col("kafka_timestamp").alias("arrival"),
+        utc_floor("kafka_timestamp", trigger_seconds * MICROS_PER_SECOND).alias("batch_start"),
+    )
+    per_batch = timed.groupBy("batch_start").agg(F.max("event_time").alias("_batch_max"))
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(
+        F.col("batch_start").alias("_mark_batch"),
+        (F.max("_batch_max").over(earlier) - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).alias("watermark"),
+    )
+    window_end = F.window("event_time", f"{int(window_minutes)} minutes").end
+    return (
+        timed.join(marks, F.col("batch_start") == F.col("_mark_batch"))
+        .withColumn("window_end", window_end)
+        .filter(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))
+        .select("order_id", "event_time", "window_end", "arrival", "batch_start", "watermark")
+    )

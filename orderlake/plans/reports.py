@@ -335,3 +335,8 @@ def forecast_backtest_by_province(spark: SparkSession, tables_dir: str) -> DataF
 def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time between consecutive status changes of an order, summarised per status change."""
     return arrival.status_change_durations(_bronze(spark, tables_dir))
+
+
+def gold_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows the gold stream would drop as late with a one-minute trigger over arrival time."""
+    return arrival.gold_late_rows(_bronze(spark, tables_dir))
