@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.codec import is_json_object
+from orderlake.functions.timeparts import seconds_between
 from orderlake.operators.joins import hot_keys, salted_join
 from orderlake.operators.ordered import with_previous
 from orderlake.schemas import ORDER_COLUMNS
@@ -304,3 +305,31 @@ def customer_address_changes(customers: DataFrame) -> DataFrame:
         .filter(F.col("versions") >= 2)
         .select("customer_id", "region", "city_province", "latitude", "longitude", "rows", "versions")
     )
+
+
+def gold_freshness_by_place(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """How far the gold table trails silver for each place.
+
+    One row per (region, city_province) in either table: the latest event
+    time in silver, the latest window end in gold, and the gap in seconds
+    (null when either side has no row). The stream holds windows open until
+    the watermark passes, so a healthy gap is about the window length plus
+    the delay.
+    """
+    latest_event = (
+        silver.filter(F.col("timestamp").isNotNull())
+        .groupBy("region", "city_province")
+        .agg(F.max("timestamp").alias("latest_event_time"))
+    )
+    latest_window = gold.groupBy(
+        F.col("region").alias("_g_region"), F.col("city_province").alias("_g_province")
+    ).agg(F.max("window_end").alias("latest_window_end"))
+    same_place = (F.col("region") == F.col("_g_region")) & (F.col("city_province") == F.col("_g_province"))
+    both = latest_event.join(latest_window, same_place, "full_outer")
+    return both.select(
+        F.coalesce(F.col("region"), F.col("_g_region")).alias("region"),
+        F.coalesce(F.col("city_province"), F.col("_g_province")).alias("city_province"),
+        "latest_event_time",
+        "latest_window_end",
+        seconds_between("latest_event_time", "latest_window_end").alias("gap_seconds"),
+    )

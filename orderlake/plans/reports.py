@@ -340,3 +340,8 @@ def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows the gold stream would drop as late with a one-minute trigger over arrival time."""
     return arrival.gold_late_rows(_bronze(spark, tables_dir))
+
+
+def gold_freshness_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far gold trails silver per place: latest event time against latest closed window."""
+    return quality.gold_freshness_by_place(_gold(spark, tables_dir), _silver(spark, tables_dir))
