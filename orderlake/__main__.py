@@ -5,7 +5,8 @@
         --tables s3a://b/tables --out s3a://b/out/rev
 
 Jobs are the functions of ``orderlake.plans.reports`` and ``orderlake.plans.ingest`` that take
-(spark, tables_dir). The result is written as Parquet (or ``--format csv``/``json``).
+(spark, tables_dir). The result is written as Parquet (or ``--format csv``/``json``) into a
+new folder; an existing ``--out`` is never replaced.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the stored tables")
-    run.add_argument("--out", required=True, help="where to write the result")
+    run.add_argument("--out", required=True, help="a new folder to write the result into")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
 
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"orderlake-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.format(args.format).save(args.out)

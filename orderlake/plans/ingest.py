@@ -181,12 +181,16 @@ def archive_replay_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_backfill_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver from the archive: replay, cleanse, keep the first copy by file and line."""
+    """Rebuild silver from the archive: replay, cleanse, keep the first copy by file and line.
+
+    Each run writes a whole new backfilled silver table in its own folder,
+    which replaces the previous backfill for readers of that folder.
+    """
     ensure_utc(spark)
     work = new_work_dir(spark, "archive_silver")
     bronze = _archive_bronze(read_table(spark, tables_dir, "order_archive"))
     firsts = first_arrivals(cleanse_fields(bronze), order=("file_name", "line_number"))
-    require_geography(firsts).select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{work}/silver")
+    require_geography(firsts).select(*ORDER_COLUMNS).write.parquet(f"{work}/silver")
     return spark.read.parquet(f"{work}/silver")
 
 
@@ -227,7 +231,7 @@ def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every bronze row that silver drops, with its reason, beside silver; return them."""
     ensure_utc(spark)
     work = new_work_dir(spark, "silver_rejects")
-    silver_rejects(read_table(spark, tables_dir, "order_events")).write.mode("overwrite").parquet(f"{work}/rejects")
+    silver_rejects(read_table(spark, tables_dir, "order_events")).write.parquet(f"{work}/rejects")
     return spark.read.parquet(f"{work}/rejects")
 
 

@@ -199,9 +199,9 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_batch_windows(spark: SparkSession, tables_dir: str, duration: str = "1 minute") -> DataFrame:
-    """Rebuild gold from silver in batch, open windows included, overwriting a batch gold table."""
+    """Rebuild gold from silver in batch, open windows included, as a whole new batch gold table."""
     path = f"{new_work_dir(spark, 'gold_batch')}/gold"
-    windows.windowed_sales(_silver(spark, tables_dir), duration).write.mode("overwrite").parquet(path)
+    windows.windowed_sales(_silver(spark, tables_dir), duration).write.parquet(path)
     return spark.read.parquet(path)
 
 

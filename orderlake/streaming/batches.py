@@ -3,7 +3,7 @@
 A ``foreachBatch`` step can run again for the same batch after a failure.
 Writing each batch into its own ``batch_id=N`` partition with dynamic
 partition overwrite makes the rerun replace exactly what the first attempt
-wrote, so no row is written twice.
+of that same batch wrote, and nothing else, so no row is written twice.
 """
 
 from __future__ import annotations
