@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.codec import flatten_order, parse_order_json
 from orderlake.operators.cleanse import (
@@ -22,17 +23,21 @@ from orderlake.operators.cleanse import (
 from orderlake.operators.quality import payload_problem
 from orderlake.plans.layers import to_bronze
 from orderlake.schemas import (
+    BRONZE_SCHEMA,
     CUSTOMER_SCHEMA,
+    GOLD_SCHEMA,
     ORDER_COLUMNS,
     PRODUCT_SCHEMA,
     RAW_BRONZE_SCHEMA,
+    SILVER_SCHEMA,
 )
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
-from orderlake.sources.tables import read_table, stored_table_stream
+from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream
 from orderlake.sources.topic import kafka_source, order_messages, topic_files_source
 from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 from orderlake.streaming.jobs import (
+    STORED_SILVER_SCHEMA,
     run_medallion,
     silver_stream,
     start_archive,
@@ -44,6 +49,26 @@ from orderlake.streaming.status import StatusLogWriter, read_latest_status
 from orderlake.streaming.triggers import AVAILABLE_NOW, drain_available
 
 
+# Published messages as stored on the file topic, and quarantined records as stored.
+PUBLISHED_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("raw_text", T.StringType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+    ]
+)
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,7 +104,7 @@ def bronze_ingest(
     else:
         messages = _messages(spark, tables_dir)
     _await(start_bronze(messages, f"{work}/bronze", f"{work}/_checkpoints/bronze"))
-    return spark.read.parquet(f"{work}/bronze").select(*ORDER_COLUMNS)
+    return read_or_empty(spark, f"{work}/bronze", BRONZE_SCHEMA).select(*ORDER_COLUMNS)
 
 
 def bronze_ingest_keep_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +114,7 @@ def bronze_ingest_keep_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     _await(
         start_bronze(_messages(spark, tables_dir), f"{work}/bronze", f"{work}/_checkpoints/bronze", keep_raw=True)
     )
-    return spark.read.parquet(f"{work}/bronze").select(*RAW_BRONZE_SCHEMA.fieldNames())
+    return read_or_empty(spark, f"{work}/bronze", RAW_BRONZE_SCHEMA).select(*RAW_BRONZE_SCHEMA.fieldNames())
 
 
 def silver_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +123,7 @@ def silver_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "silver_cleanse")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
     _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
-    return spark.read.parquet(f"{work}/silver").select(*ORDER_COLUMNS)
+    return read_or_empty(spark, f"{work}/silver", STORED_SILVER_SCHEMA).select(*ORDER_COLUMNS)
 
 
 def silver_cleanse_bounded_dedup(spark: SparkSession, tables_dir: str, within: str = "1 hour") -> DataFrame:
@@ -115,7 +140,7 @@ def silver_cleanse_bounded_dedup(spark: SparkSession, tables_dir: str, within: s
     silver = require_geography(dedup_orders(cleaned, within=within)).select(*ORDER_COLUMNS)
     writer = append_table_sink(silver, f"{work}/silver", f"{work}/_checkpoints/silver")
     _await(drain_available(writer).start())
-    return spark.read.parquet(f"{work}/silver")
+    return read_or_empty(spark, f"{work}/silver", SILVER_SCHEMA)
 
 
 def gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +149,7 @@ def gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "gold_closed")
     silver = stored_table_stream(spark, tables_dir, "silver_orders")
     _await(start_gold(silver, f"{work}/gold", f"{work}/_checkpoints/gold"))
-    return spark.read.parquet(f"{work}/gold")
+    return read_or_empty(spark, f"{work}/gold", GOLD_SCHEMA)
 
 
 def bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +159,7 @@ def bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = stored_table_stream(spark, tables_dir, "order_events")
     _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
     _await(start_gold(silver_stream(spark, f"{work}/silver"), f"{work}/gold", f"{work}/_checkpoints/gold"))
-    return spark.read.parquet(f"{work}/gold")
+    return read_or_empty(spark, f"{work}/gold", GOLD_SCHEMA)
 
 
 def medallion_run(
@@ -150,7 +175,7 @@ def medallion_run(
     ensure_utc(spark)
     work = new_work_dir(spark, "medallion")
     layout = run_medallion(spark, _messages(spark, tables_dir), work, triggers)
-    return spark.read.parquet(layout.table("gold"))
+    return read_or_empty(spark, layout.table("gold"), GOLD_SCHEMA)
 
 
 def topic_archive_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +231,7 @@ def publish_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = order_messages(silver).select("order_id", "key", F.col("value").cast("binary").alias("value"))
     writer = append_table_sink(messages, f"{work}/topic", f"{work}/_checkpoints/publish")
     _await(drain_available(writer).start())
-    return spark.read.parquet(f"{work}/topic").select(
+    return read_or_empty(spark, f"{work}/topic", PUBLISHED_SCHEMA).select(
         "order_id", "key", F.col("value").cast("string").alias("value")
     )
 
@@ -257,7 +282,7 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
         "checkpointLocation", f"{work}/_checkpoints/quarantine"
     )
     _await(drain_available(writer).start())
-    return spark.read.parquet(f"{work}/quarantine").drop(BATCH_COLUMN)
+    return read_or_empty(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
 
 
 def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:

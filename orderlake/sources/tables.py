@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from orderlake.schemas import TABLE_SCHEMAS
 
@@ -44,3 +45,30 @@ def table_stream_scan(
 def stored_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream one stored table of a tables folder from its first row."""
     return table_stream_scan(spark, tables_dir.rstrip("/"), TABLE_SCHEMAS[name], glob=f"{name}.parquet")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table a job wrote, with its declared schema; empty when nothing was ever written."""
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def ensure_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Create an empty table at ``path`` when there is none yet, so streams can start on it."""
+    try:
+        spark.read.format(fmt).schema(schema).load(path).limit(0).collect()
+        return
+    except AnalysisException:
+        pass
+    writer = spark.createDataFrame([], schema).write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from orderlake.operators.arrival import latest_status, reduce_latest_status
+from orderlake.sources.tables import read_or_empty
 from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 
 @dataclass
@@ -24,7 +26,20 @@ class StatusLogWriter:
         write_batch_partition(latest_status(bronze_batch), self.log_path, batch_id)
 
 
+STATUS_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("delivery_status", T.StringType()),
+        T.StructField("status_time", T.TimestampType()),
+        T.StructField("copies", T.LongType()),
+        T.StructField("status_kafka_partition", T.IntegerType()),
+        T.StructField("status_kafka_offset", T.LongType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+    ]
+)
+
+
 def read_latest_status(spark: SparkSession, log_path: str) -> DataFrame:
     """One row per order: the newest status across the whole log, and all copies counted."""
-    entries = spark.read.parquet(log_path).drop(BATCH_COLUMN)
+    entries = read_or_empty(spark, log_path, STATUS_LOG_SCHEMA).drop(BATCH_COLUMN)
     return reduce_latest_status(entries)
