@@ -7,11 +7,10 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from orderlake.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA
+from orderlake.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, TOPIC_RECORD_SCHEMA
 from orderlake.sources.files import csv_dimension_scan, csv_dimension_sink, read_archive_lines
 from orderlake.sources.tables import table_stream_scan
 from orderlake.sources.topic import kafka_options, sasl_plain_auth
-from orderlake.schemas import TOPIC_RECORD_SCHEMA
 from orderlake.streaming.jobs import start_archive
 from orderlake.streaming.triggers import AVAILABLE_NOW
 from tests.helpers import order_payload, scratch, topic_records, write_in_order
