@@ -41,3 +41,16 @@ def test_hot_keys_are_bounded_by_the_share(spark):
     hot = {r["_hot_key"] for r in hot_keys(facts, "key", 0.1).collect()}
     assert hot == {"hot"}
     assert {r["_hot_key"] for r in hot_keys(facts, "key", 0.9).collect()} == set()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_on_empty_and_all_null_facts(spark, how):
+    dim = _dim(spark)
+    empty = spark.createDataFrame([], "id long, key string, region string")
+    assert salted_join(empty, dim, [("key", "d_key")], how, hot_share=0.1).count() == 0
+    nulls = spark.createDataFrame([(i, None, "R1") for i in range(20)], "id long, key string, region string")
+    for null_safe in (False, True):
+        cond = F.col("key").eqNullSafe(F.col("d_key")) if null_safe else F.col("key") == F.col("d_key")
+        want = sorted(map(tuple, nulls.join(dim, cond, how).collect()), key=repr)
+        got = salted_join(nulls, dim, [("key", "d_key")], how, null_safe=null_safe, spread=4, hot_share=0.1).collect()
+        assert sorted(map(tuple, got), key=repr) == want
