@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.arrival import latest_status, reduce_latest_status
@@ -39,7 +40,35 @@ STATUS_LOG_SCHEMA = T.StructType(
 )
 
 
-def read_latest_status(spark: SparkSession, log_path: str) -> DataFrame:
-    """One row per order: the newest status across the whole log, and all copies counted."""
-    entries = read_or_empty(spark, log_path, STATUS_LOG_SCHEMA).drop(BATCH_COLUMN)
-    return reduce_latest_status(entries)
+COVERS_COLUMN = "covers_batch"
+
+
+def read_latest_status(spark: SparkSession, log_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """One row per order: the newest status across the log, and all copies counted.
+
+    With a snapshot from ``compact_status_log``, only log partitions newer
+    than the snapshot are read (partition pruning on the batch id) and merged
+    with it, so reads stop growing with the log's age.
+    """
+    log = read_or_empty(spark, log_path, STATUS_LOG_SCHEMA)
+    if snapshot_path is None:
+        return reduce_latest_status(log.drop(BATCH_COLUMN))
+    snapshot = spark.read.parquet(snapshot_path)
+    covered = snapshot.select(F.max(COVERS_COLUMN)).scalar()
+    newer = log.filter(F.col(BATCH_COLUMN) > covered).drop(BATCH_COLUMN)
+    return reduce_latest_status(snapshot.drop(COVERS_COLUMN).unionByName(newer))
+
+
+def compact_status_log(spark: SparkSession, log_path: str, snapshot_path: str) -> int:
+    """Write the log reduced to one row per order into a new folder; return the last batch it covers.
+
+    Nothing is removed: the log stays as it is, and ``snapshot_path`` must
+    not exist yet. Pass the newest snapshot to ``read_latest_status``.
+    """
+    log = read_or_empty(spark, log_path, STATUS_LOG_SCHEMA)
+    last = log.select(F.max(BATCH_COLUMN)).first()[0]
+    covers = -1 if last is None else int(last)
+    reduced = reduce_latest_status(log.filter(F.col(BATCH_COLUMN) <= covers).drop(BATCH_COLUMN))
+    stamped = reduced.withColumn(COVERS_COLUMN, F.lit(covers).cast("long"))
+    stamped.write.mode("errorifexists").parquet(snapshot_path)
+    return covers

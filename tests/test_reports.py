@@ -158,3 +158,31 @@ def test_backtest_matches_forecasting_the_held_out_hours(spark):
     assert math.isclose(r["mae"], float(np.mean(errors)), rel_tol=1e-9)
     assert math.isclose(r["naive_mae"], float(np.mean(naive)), rel_tol=1e-9)
     assert r["mae"] < r["naive_mae"]
+
+
+def test_status_log_compaction_keeps_reads_identical(spark):
+    from orderlake.streaming.status import StatusLogWriter, compact_status_log, read_latest_status
+    from tests.helpers import scratch
+
+    def at(s):
+        return T0 + dt.timedelta(seconds=s)
+
+    batches = [
+        [{"order_id": "a", "delivery_status": "pending", "kafka_timestamp": at(1), "kafka_partition": 0, "kafka_offset": 1},
+         {"order_id": "b", "delivery_status": None, "kafka_timestamp": at(2), "kafka_partition": 0, "kafka_offset": 2}],
+        [{"order_id": "a", "delivery_status": "shipping", "kafka_timestamp": at(5), "kafka_partition": 1, "kafka_offset": 1}],
+        [{"order_id": "a", "delivery_status": "pending", "kafka_timestamp": at(3), "kafka_partition": 2, "kafka_offset": 7},
+         {"order_id": "b", "delivery_status": "delivered", "kafka_timestamp": at(9), "kafka_partition": 0, "kafka_offset": 3}],
+    ]
+    work = scratch()
+    log = f"{work}/log"
+    writer = StatusLogWriter(log)
+    for i, rows in enumerate(batches[:2]):
+        writer(bronze_rows(spark, rows), i)
+    covers = compact_status_log(spark, log, f"{work}/snapshot")
+    assert covers == 1
+    writer(bronze_rows(spark, batches[2]), 2)
+    plain = sorted(map(tuple, read_latest_status(spark, log).collect()))
+    compacted = sorted(map(tuple, read_latest_status(spark, log, f"{work}/snapshot").collect()))
+    assert plain == compacted
+    assert {r[0]: (r[1], r[3]) for r in plain} == {"a": ("shipping", 3), "b": ("delivered", 2)}
