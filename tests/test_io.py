@@ -102,3 +102,18 @@ def test_archive_backfill_keeps_first_copy_by_file_and_line(spark):
     assert set(rows) == {"a", "d"}
     assert rows["a"]["price"] == 1.0
     assert (rows["d"]["price"], rows["d"]["quantity"], rows["d"]["total_amount"]) == (0.0, 1, 0.0)
+
+
+def test_empty_tables_can_be_created_and_read_back(spark):
+    from orderlake.sources.tables import ensure_table, read_or_empty
+    from orderlake.streaming.jobs import STORED_SILVER_SCHEMA
+
+    folder = f"{scratch()}/silver"
+    assert read_or_empty(spark, folder, STORED_SILVER_SCHEMA).count() == 0
+    ensure_table(spark, folder, STORED_SILVER_SCHEMA, partition_by=("batch_id",))
+    ensure_table(spark, folder, STORED_SILVER_SCHEMA, partition_by=("batch_id",))
+    assert os.listdir(folder) and read_or_empty(spark, folder, STORED_SILVER_SCHEMA).count() == 0
+    stream = table_stream_scan(spark, folder, STORED_SILVER_SCHEMA)
+    q = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch()}/cp").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.exception() is None
