@@ -1,0 +1,18 @@
+"""Tables an operator writes between its steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from orderlake.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result under the shared folder and read it back.
+
+    It cuts the lineage: when an executor is lost, later steps read the table
+    again and the step itself isn't repeated.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
