@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -443,3 +443,12 @@ def cut_repeats(
         .agg(F.collect_list(F.struct("row", "start", "count")).alias("found"))
     )
     return blocks.join(found, "block", "left").mapInArrow(lambda b: _cut(b, text_column, length, names), schema).drop("_place")
+
+
+def whole_characters(kept: str) -> Column:
+    """Text from UTF-8 bytes that may have been cut within characters; what is left of those is dropped."""
+
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR)(kept)
