@@ -49,6 +49,8 @@ SORTED = 200_000
 #: An anchor in more blocks than this is split by whole strings.
 CROWDED = 20_000
 
+#: Blocks are written once and shuffled twice, so a stronger level pays.
+_CODEC = pa.Codec("zstd", compression_level=6)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW = np.uint64((1 << 20) - 1)
 
@@ -232,7 +234,7 @@ def _steps(group: np.ndarray, total: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=_CODEC)) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
