@@ -76,8 +76,12 @@ def labelled_sample(rows: DataFrame, label: str, text: str, order: Column, per_l
     size. The choice is made on the hashes alone, without moving texts.
     """
     known = rows.filter(F.col(label).isNotNull() & F.col(text).isNotNull() & (F.octet_length(text) <= most_bytes))
-    known = known.select(F.col(label).alias("label"), F.col(text).alias("text"), order.alias("place"))
-    ranked = known.select("label", "place").withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("place")))
+    place = F.shiftrightunsigned(order, 1)  # from 0 to 2 ** 63, evenly
+    known = known.select(F.col(label).alias("label"), F.col(text).alias("text"), place.alias("place"))
+    counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    # The smallest hashes of a label lie below a limit that its number of rows tells, so few rows are ranked.
+    low = known.select("label", "place").join(F.broadcast(counts), "label").filter(F.col("place") / 2.0**63 * F.col("rows") <= 2 * per_label)
+    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("place")))
     limits = ranked.filter(F.col("n") <= per_label).groupBy("label").agg(F.max("place").alias("last"))
     chosen = known.join(F.broadcast(limits), "label").filter("place <= last")
     return chosen.orderBy("label", "place").select("text", "label").collect()

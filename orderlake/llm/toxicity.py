@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from orderlake.llm.ngrams import Words, run_sums, word_steps
 from orderlake.llm.textbatch import text_blocks, text_buffer
 
-SIZES = (4, 5, 6)
+SIZES = (4, 6, 8)
 BUCKETS = 1 << 18
-WINDOW = 4
+WINDOW = 2
 
 
 @dataclass
