@@ -45,6 +45,13 @@ def decode_payload(df: DataFrame, keep_raw: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def _only_object(payload: Column, schema: T.StructType) -> Column:
+    """The payload as one object, else null: as the element of an array, nothing may follow or precede it."""
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), options)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
 def parse_order_json(col: str | Column, schema: T.StructType = ORDER_SCHEMA) -> Column:
     """Parse one payload against the fixed order schema, permissively.
 
@@ -53,7 +60,7 @@ def parse_order_json(col: str | Column, schema: T.StructType = ORDER_SCHEMA) ->
     null for that field only; text that is not a JSON object gives all nulls.
     The bare token NaN reads as NaN.
     """
-    return F.from_json(_col(col), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return _only_object(_col(col), schema)
 
 
 def flatten_order(df: DataFrame, col: str = "order", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,6 +83,7 @@ def is_json_object(col: str | Column) -> Column:
         & ~c.startswith(_BYTE_ORDER_MARK)
         & trimmed.endswith("}")
         & F.json_object_keys(standard).isNotNull()
+        & _only_object(c, ORDER_SCHEMA).isNotNull()
     )
 
 
@@ -92,7 +100,8 @@ def parse_event_time(col: str | Column) -> Column:
     dates give null, so one bad message cannot stop a stream.
     """
     c = F.trim(_col(col))
-    return F.when(c.rlike(ISO_DATE_TIME), F.try_to_timestamp(c))
+    seconds = F.regexp_replace(c, r"^([^T]*T\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    return F.when(c.rlike(ISO_DATE_TIME), F.try_to_timestamp(seconds))
 
 
 def format_event_time(col: str | Column) -> Column:

@@ -235,11 +235,15 @@ def gold_silver_reconciliation(gold: DataFrame, silver: DataFrame, duration: str
     )
     keys = ["window_start", "region", "city_province"]
     both = stored.join(rebuilt, keys, "full_outer")
+    # Sums of doubles depend on their order, so sales may differ in the last digits.
+    apart = F.abs(F.col("gold_sales") - F.col("silver_sales"))
+    close = F.coalesce(apart <= F.greatest(F.abs("gold_sales"), F.abs("silver_sales")) * 1e-9, F.lit(False))
+    close = close | F.col("gold_sales").eqNullSafe(F.col("silver_sales"))
     status = (
         F.when(F.col("gold_sales").isNull() & F.col("gold_items").isNull(), F.lit("silver_only"))
         .when(F.col("silver_sales").isNull() & F.col("silver_items").isNull(), F.lit("gold_only"))
         .when(
-            ~F.col("gold_sales").eqNullSafe(F.col("silver_sales"))
+            ~close
             | ~F.col("gold_items").eqNullSafe(F.col("silver_items")),
             F.lit("differs"),
         )

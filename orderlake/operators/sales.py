@@ -146,12 +146,12 @@ def approx_customers_by_hour(silver: DataFrame, lg_config_k: int = 14) -> DataFr
     A sketch is a fixed-size, mergeable state, so the same figure can be kept
     by a stream or combined across partitions. At ``lg_config_k=14`` the
     relative error is about 0.8%, and small counts are exact (the sketch keeps
-    a list of hashes until it fills).
+    a list of hashes until it fills). Sketches skip empty text, so ids are prefixed.
     """
     rows = silver.filter(F.col("timestamp").isNotNull() & F.col("customer_id").isNotNull())
     return (
         rows.groupBy(utc_hour("timestamp").alias("hour_start"), "region")
-        .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch"), F.count(F.lit(1)).alias("orders"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("k"), "customer_id"), lg_config_k).alias("_sketch"), F.count(F.lit(1)).alias("orders"))
         .select(
             "hour_start",
             "region",

@@ -2,8 +2,9 @@
 
 Each job runs for real: streams run on a drain-and-stop trigger with their
 own checkpoint, writers write their tables, and the job returns what was
-written, read back. Every run writes into a fresh folder under the shared
-work folder (``spark.checkpoint.dir``).
+written, read back. A run writes into a fresh folder under the shared work
+folder (``spark.checkpoint.dir``). A streaming job given the ``work_dir`` of an
+earlier run resumes from its checkpoint there and adds only what is new.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from orderlake.schemas import (
 )
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
-from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream
+from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream, table_pattern
 from orderlake.sources.topic import kafka_source, order_messages, topic_files_source
 from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
 from orderlake.streaming.jobs import (
@@ -77,7 +78,7 @@ def _await(query) -> None:
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic records, streamed from the first record."""
-    return topic_files_source(spark, tables_dir.rstrip("/"), glob="order_messages.parquet")
+    return topic_files_source(spark, table_pattern(tables_dir, "order_messages"))
 
 
 def bronze_ingest(
@@ -88,6 +89,7 @@ def bronze_ingest(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     auth: dict[str, str] | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Topic to bronze: one parsed row per record, appended by a checkpointed stream.
 
@@ -98,7 +100,7 @@ def bronze_ingest(
     are streamed from the first record.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "bronze_ingest")
+    work = work_dir or new_work_dir(spark, "bronze_ingest")
     if servers and topic:
         messages = kafka_source(spark, servers, topic, starting_offsets, fail_on_data_loss, auth)
     else:
@@ -107,55 +109,55 @@ def bronze_ingest(
     return read_or_empty(spark, f"{work}/bronze", BRONZE_SCHEMA).select(*ORDER_COLUMNS)
 
 
-def bronze_ingest_keep_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_ingest_keep_raw(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bronze in its raw form: the order fields, payload text, topic position and broker time."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "bronze_raw")
+    work = work_dir or new_work_dir(spark, "bronze_raw")
     _await(
         start_bronze(_messages(spark, tables_dir), f"{work}/bronze", f"{work}/_checkpoints/bronze", keep_raw=True)
     )
     return read_or_empty(spark, f"{work}/bronze", RAW_BRONZE_SCHEMA).select(*RAW_BRONZE_SCHEMA.fieldNames())
 
 
-def silver_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_cleanse(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bronze table into silver and return silver's rows."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "silver_cleanse")
+    work = work_dir or new_work_dir(spark, "silver_cleanse")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
     _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
     return read_or_empty(spark, f"{work}/silver", STORED_SILVER_SCHEMA).select(*ORDER_COLUMNS)
 
 
-def silver_cleanse_bounded_dedup(spark: SparkSession, tables_dir: str, within: str = "1 hour") -> DataFrame:
+def silver_cleanse_bounded_dedup(spark: SparkSession, tables_dir: str, within: str = "1 hour", work_dir: str | None = None) -> DataFrame:
     """Silver with dedup state bounded by an event-time watermark of ``within``.
 
     Keys are forgotten once the watermark passes them, so state stays bounded;
-    copies further apart than ``within`` both pass, and rows without an event
-    time cannot be deduplicated this way and are dropped.
+    copies further apart than ``within`` both pass. Rows without an event time
+    are placed by their arrival.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "silver_bounded")
+    work = work_dir or new_work_dir(spark, "silver_bounded")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
-    cleaned = cleanse_fields(bronze).filter(F.col("timestamp").isNotNull())
-    silver = require_geography(dedup_orders(cleaned, within=within)).select(*ORDER_COLUMNS)
+    cleaned = cleanse_fields(bronze).withColumn("seen_at", F.coalesce("timestamp", "kafka_timestamp"))
+    silver = require_geography(dedup_orders(cleaned, within=within, event_time="seen_at")).select(*ORDER_COLUMNS)
     writer = append_table_sink(silver, f"{work}/silver", f"{work}/_checkpoints/silver")
     _await(drain_available(writer).start())
     return read_or_empty(spark, f"{work}/silver", SILVER_SCHEMA)
 
 
-def gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_closed_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored silver table into gold; return the windows the watermark closed."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "gold_closed")
+    work = work_dir or new_work_dir(spark, "gold_closed")
     silver = stored_table_stream(spark, tables_dir, "silver_orders")
     _await(start_gold(silver, f"{work}/gold", f"{work}/_checkpoints/gold"))
     return read_or_empty(spark, f"{work}/gold", GOLD_SCHEMA)
 
 
-def bronze_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_to_gold(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the silver and gold streams from the stored bronze table; return gold."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "bronze_to_gold")
+    work = work_dir or new_work_dir(spark, "bronze_to_gold")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
     _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
     _await(start_gold(silver_stream(spark, f"{work}/silver"), f"{work}/gold", f"{work}/_checkpoints/gold"))
@@ -166,6 +168,7 @@ def medallion_run(
     spark: SparkSession,
     tables_dir: str,
     triggers: tuple[str | None, str | None, str | None] = (AVAILABLE_NOW, AVAILABLE_NOW, AVAILABLE_NOW),
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The whole application over the stored topic: bronze, silver and gold streams in order.
 
@@ -173,15 +176,15 @@ def medallion_run(
     continuous triggers the call returns only when the streams stop.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "medallion")
+    work = work_dir or new_work_dir(spark, "medallion")
     layout = run_medallion(spark, _messages(spark, tables_dir), work, triggers)
     return read_or_empty(spark, layout.table("gold"), GOLD_SCHEMA)
 
 
-def topic_archive_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_archive_jsonl(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the topic's payloads as capped JSON-lines files; return the archived lines."""
     ensure_utc(spark)
-    work = new_work_dir(spark, "archive")
+    work = work_dir or new_work_dir(spark, "archive")
     messages = _messages(spark, tables_dir)
     _await(start_archive(messages, f"{work}/archive", f"{work}/_checkpoints/archive", AVAILABLE_NOW))
     return spark.read.text(f"{work}/archive").select(F.col("value").alias("line"))
@@ -219,14 +222,14 @@ def archive_backfill_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/silver")
 
 
-def publish_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_order_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish silver rows as topic messages through a checkpointed stream; return them.
 
     Without a broker the messages go to a file topic with the Kafka record
     columns; ``kafka_sink`` is the same writer for a real topic.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "publish")
+    work = work_dir or new_work_dir(spark, "publish")
     silver = stored_table_stream(spark, tables_dir, "silver_orders")
     messages = order_messages(silver).select("order_id", "key", F.col("value").cast("binary").alias("value"))
     writer = append_table_sink(messages, f"{work}/topic", f"{work}/_checkpoints/publish")
@@ -260,14 +263,14 @@ def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/rejects")
 
 
-def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def malformed_message_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic: unusable payloads go to a quarantine folder, the rest to bronze.
 
     Each micro-batch is flagged and split by the flag, so no join is needed;
     the two writes each read the batch's records once.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "quarantine")
+    work = work_dir or new_work_dir(spark, "quarantine")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("reason", payload_problem())
@@ -285,7 +288,7 @@ def malformed_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     return read_or_empty(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).drop(BATCH_COLUMN)
 
 
-def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_latest_status(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream bronze into a status log and return each order's latest status from it.
 
     Every micro-batch appends one row per order it touched (that batch's
@@ -297,7 +300,7 @@ def order_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the whole table.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "latest_status")
+    work = work_dir or new_work_dir(spark, "latest_status")
     log = f"{work}/order_status_log"
     bronze = stored_table_stream(spark, tables_dir, "order_events")
     writer = bronze.writeStream.foreachBatch(StatusLogWriter(log)).option(

@@ -65,6 +65,7 @@ def _context(spark: SparkSession):
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of a job under the shared folder."""
     path = f"{shared_dir(spark)}/orderlake/{name}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    context = _context(spark)
+    if context is not None and context.master.startswith("local") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path

@@ -13,6 +13,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """A path pattern that matches exactly one stored table, be it a file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one stored table (Parquet) by name."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -43,8 +48,12 @@ def table_stream_scan(
 
 
 def stored_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Stream one stored table of a tables folder from its first row."""
-    return table_stream_scan(spark, tables_dir.rstrip("/"), TABLE_SCHEMAS[name], glob=f"{name}.parquet")
+    """Stream one stored table of a tables folder from its first row.
+
+    A table is a single Parquet file or a folder of part files. File streams
+    only accept a folder or a pattern, so the name is given as a pattern that matches nothing else.
+    """
+    return table_stream_scan(spark, table_pattern(tables_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

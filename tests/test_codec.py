@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from orderlake.functions.codec import format_event_time, is_json_object, parse_event_time
+from orderlake.functions.codec import format_event_time, is_json_object, parse_event_time, parse_order_json
 from orderlake.operators.quality import malformed_messages
 from orderlake.plans.layers import to_bronze
 from orderlake.sources.topic import order_messages
@@ -118,3 +118,15 @@ def test_published_messages_parse_back(spark):
 def test_formatted_time_is_utc_text(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 5, 6, 7, 8, 9, 123),)], "t timestamp")
     assert df.select(format_event_time(F.col("t"))).first()[0] == "2024-05-06T07:08:09.000123+00:00"
+
+
+def test_only_one_whole_object_is_an_order(spark):
+    payloads = ['{"order_id":"a"} tail', '{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"}}', "{'order_id':'a'}"]
+    rows = spark.createDataFrame([(p,) for p in ['{"order_id":"a"}', *payloads]], "p string")
+    got = rows.select(parse_order_json("p")["order_id"].alias("id"), is_json_object("p").alias("ok")).collect()
+    assert [(r.id, r.ok) for r in got] == [("a", True)] + [(None, False)] * len(payloads)
+
+
+def test_times_without_seconds(spark):
+    rows = spark.createDataFrame([("2024-01-01T07:05+07:00",), ("2024-01-01T00:05Z",), ("2024-01-01T00:05",)], "t string")
+    assert {str(r[0]) for r in rows.select(parse_event_time("t").cast("string")).collect()} == {"2024-01-01 00:05:00"}
