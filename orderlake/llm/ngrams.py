@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.textbatch import row_blocks
@@ -69,19 +69,19 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def labelled_sample(rows: DataFrame, label: str, text: str, order: Column, per_label: int, most_bytes: int) -> list:
-    """At most ``per_label`` rows (text, label) of every label, chosen by the hash ``order``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str, per_label: int, most_bytes: int) -> list:
+    """Texts of at most ``per_label`` rows of every label, chosen by a hash of the id.
 
-    Only texts of up to ``most_bytes`` take part, so the sample has a bounded
-    size. The choice is made on the hashes alone, without moving texts.
+    ``labels`` has ``id`` and ``label``. The rows are chosen without their texts,
+    and the choice is broadcast, so no text is shuffled. Texts above ``most_bytes``
+    are left out afterwards, which bounds the size of the sample.
     """
-    known = rows.filter(F.col(label).isNotNull() & F.col(text).isNotNull() & (F.octet_length(text) <= most_bytes))
-    place = F.shiftrightunsigned(order, 1)  # from 0 to 2 ** 63, evenly
-    known = known.select(F.col(label).alias("label"), F.col(text).alias("text"), place.alias("place"))
+    place = F.shiftrightunsigned(F.xxhash64("id"), 1)  # from 0 to 2 ** 63, evenly
+    known = labels.filter("id is not null and label is not null").select("id", "label", place.alias("place"))
     counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     # The smallest hashes of a label lie below a limit that its number of rows tells, so few rows are ranked.
-    low = known.select("label", "place").join(F.broadcast(counts), "label").filter(F.col("place") / 2.0**63 * F.col("rows") <= 2 * per_label)
-    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("place")))
-    limits = ranked.filter(F.col("n") <= per_label).groupBy("label").agg(F.max("place").alias("last"))
-    chosen = known.join(F.broadcast(limits), "label").filter("place <= last")
-    return chosen.orderBy("label", "place").select("text", "label").collect()
+    low = known.join(F.broadcast(counts), "label").filter(F.col("place") / 2.0**63 * F.col("rows") <= 2 * per_label)
+    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("place", "id")))
+    chosen = ranked.filter(F.col("n") <= per_label).select("id", "label")
+    texts = documents.select(F.col(id_column).alias("id"), "text").filter(F.octet_length("text") <= most_bytes)
+    return texts.join(F.broadcast(chosen), "id").orderBy("id").select("text", "label").collect()

@@ -65,7 +65,8 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_language(documents: DataFrame, learn: Column) -> lang_model.LanguageModel:
     """Language model from a bounded sample of the rows that ``learn`` allows."""
-    rows = labelled_sample(documents.filter(learn), "lang", "text", F.xxhash64("doc_id"), SAMPLE_ROWS, SAMPLE_BYTES)
+    known = documents.filter(learn).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
+    rows = labelled_sample(documents, known, "doc_id", SAMPLE_ROWS, SAMPLE_BYTES)
     return lang_model.train([r.text for r in rows], [r.label for r in rows])
 
 
@@ -80,10 +81,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> toxic_model.ToxicityModel:
     """Toxicity model from a bounded sample of the labelled rows that ``learn`` allows."""
-    known = labels.select("doc_id", "toxic").filter(learn & F.col("toxic").isNotNull())
-    place = F.xxhash64("doc_id")
-    chosen = known.select("doc_id", "toxic", place.alias("place"))
-    rows = labelled_sample(documents.select("doc_id", "text").join(chosen, "doc_id"), "toxic", "text", F.col("place"), SAMPLE_ROWS, SAMPLE_BYTES)
+    known = labels.filter(learn).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    rows = labelled_sample(documents, known, "doc_id", SAMPLE_ROWS, SAMPLE_BYTES)
     return toxic_model.train([r.text for r in rows], [r.label for r in rows])
 
 

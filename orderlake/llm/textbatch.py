@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +43,7 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
     for first, end in row_blocks(offsets, max_bytes):
         own = offsets[first : end + 1]
         yield first, end, data[own[0] : own[-1]], own - own[0]
+    pa.default_memory_pool().release_unused()  # workers live on, and share an executor's memory
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -60,7 +61,7 @@ class PieceTokens:
     bounds its memory and costs only repeated encoding.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
