@@ -9,7 +9,7 @@ parts and ranks stay rectangular arrays. Words too long for repeated scans
 keep their pairs in a heap, with the same result.
 
 The vocabulary is a ``tokenizers`` JSON file (lower-casing BPE with an
-end-of-word suffix and no decoder). Each worker encodes a distinct piece of
+end-of-word suffix and no decoder). Each task encodes a distinct piece of
 text once and keeps its ids in a bounded table.
 """
 
@@ -184,15 +184,14 @@ class WordBPE:
 
 
 @lru_cache(maxsize=2)
-def _loaded(spec: str) -> tuple[WordBPE, PieceTokens, pa.Array]:
-    """A worker's copy of a vocabulary, the ids of the pieces it has met, and the token texts."""
+def _loaded(spec: str) -> tuple[WordBPE, pa.Array]:
+    """A worker's copy of a vocabulary, and its token texts."""
     bpe = WordBPE(spec)
-    return bpe, PieceTokens(bpe.encode_pieces), pa.array(bpe.names, pa.string())
+    return bpe, pa.array(bpe.names, pa.string())
 
 
-def encode_column(column: pa.Array, spec: str) -> pa.Array:
+def encode_column(column: pa.Array, table: PieceTokens) -> pa.Array:
     """Ids of every text of a string column, as a list column."""
-    _, table, _ = _loaded(spec)
     ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
     for _, _, data, offsets in text_blocks(column):
         space = _SPACE[data]
@@ -208,7 +207,7 @@ def encode_column(column: pa.Array, spec: str) -> pa.Array:
 
 def decode_column(column: pa.Array, spec: str) -> pa.Array:
     """Token texts joined by one space, as a vocabulary without a decoder is read back."""
-    _, _, names = _loaded(spec)
+    _, names = _loaded(spec)
     offsets = column.offsets.to_numpy()
     texts = [pa.array([], pa.string())]
     for first, end in row_blocks(offsets):
@@ -227,8 +226,9 @@ def bpe_encode(spark: SparkSession, text: str | Column, vocabulary: str) -> Colu
     spec = spark.sparkContext.broadcast(_read(vocabulary))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = PieceTokens(_loaded(spec.value)[0].encode_pieces)
         for column in batches:
-            yield encode_column(column, spec.value)
+            yield encode_column(column, table)
 
     return F.arrow_udf(encode, "array<int>", F.ArrowUDFType.SCALAR_ITER)(text)
 

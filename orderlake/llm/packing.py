@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -67,8 +67,8 @@ def piece_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _token_table(spec: str) -> PieceTokens:
-    """A worker's token ids of text pieces under one byte-level vocabulary file."""
+def _encoder(spec: str) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes pieces of text under one byte-level vocabulary file."""
     parsed = json.loads(spec)
     value = {letter: b for b, letter in enumerate(byte_letters())}
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
@@ -84,7 +84,7 @@ def _token_table(spec: str) -> PieceTokens:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return counts, np.fromiter((i for own in ids for i in own), np.int32, int(counts.sum()))
 
-    return PieceTokens(encode)
+    return encode
 
 
 class _Windows:
@@ -159,7 +159,7 @@ def pack_sequences(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_table(spec.value)
+        table = PieceTokens(_encoder(spec.value))
         windows = _Windows(window, open_windows, TaskContext.get().partitionId() << 32)
         arrow = None
         for batch in batches:

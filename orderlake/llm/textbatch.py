@@ -54,7 +54,7 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class PieceTokens:
-    """Token ids of text pieces, encoding each distinct piece once per worker.
+    """Token ids of text pieces, encoding each distinct piece once.
 
     ``encode`` takes distinct pieces and returns how many ids each has and all
     ids in a row. The table is emptied when it holds ``limit`` pieces, which
