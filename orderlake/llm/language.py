@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.ngrams import Words, run_sums, word_steps
-from orderlake.llm.textbatch import ranges, text_blocks, text_buffer
+from orderlake.llm.ngrams import Words, word_steps
+from orderlake.llm.textbatch import ranges, text_blocks
 
 SIZE = 3
 BUCKETS = 1 << 16
@@ -112,12 +112,11 @@ def shares_column(column: pa.Array, model: LanguageModel) -> np.ndarray:
             odds = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -60.0))
             has = np.flatnonzero(np.diff(words.of_text))
             out[first + lo + has] = _chosen(odds, np.append(words.of_text[has], words.of_text[-1]))
-    # Other bytes than ASCII letters may be signs or blanks.
-    data, offsets = text_buffer(column)
-    ascii_letters = run_sums(((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A) & (data < 0x80), offsets)
-    for i in np.flatnonzero((ascii_letters == 0) & (out.sum(axis=1) > 0)):
-        if not any(c.isalpha() for c in column[int(i)].as_py()):
-            out[i] = 0
+            # Bytes other than ASCII letters may be signs or blanks.
+            plain = np.logical_or.reduceat((words.bytes > 0) & (words.bytes < 0x80), words.text_at[:-1])
+            for i in has[~plain[has]]:
+                if not any(c.isalpha() for c in column[int(first + lo + i)].as_py()):
+                    out[first + lo + i] = 0
     return out
 
 

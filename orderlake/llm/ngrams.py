@@ -36,8 +36,10 @@ class Words:
         inside = clean != 0
         self.starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
         self.ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+        #: Where each text's bytes begin, after a zero, and where the last one's end.
+        self.text_at = offsets + np.arange(len(offsets))
         #: The first word of every text, and the number of words after the last.
-        self.of_text = np.searchsorted(self.starts, offsets + np.arange(len(offsets)))
+        self.of_text = np.searchsorted(self.starts, self.text_at)
 
     def grams(self, size: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash bucket of the ``size`` bytes from each place on, and whether they lie in one word with its borders."""
