@@ -124,14 +124,13 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int, group: np.n
     word = _words(data, ">u8")
     rest = length % 8
     columns = [*range(0, length - 7, 8)] + ([length - 8] if rest else [])  # the last word may overlap the one before
-    rows = np.arange(len(starts))
     klass = group.astype(np.int64)
     for column in columns[:SHALLOW]:  # multikey quicksort with 8 bytes for a symbol
         order, numbers = _split_classes(klass, word[starts + column].astype(np.uint64))
         klass = np.empty_like(numbers)
         klass[order] = numbers
     # Blind tries, grown for all remaining groups at once: each node is the first word in which its strings differ.
-    final = klass * len(rows)  # leaves room for the classes that a group splits into
+    final = klass * len(starts)  # leaves room for the classes that a group splits into
     order = np.argsort(klass, kind="stable")
     sizes = np.bincount(klass)
     rows = order[sizes[klass[order]] > 1]
@@ -161,14 +160,12 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int, group: np.n
         order, numbers = _split_classes(node, word[starts[rows] + at].astype(np.uint64))
         rows, node = rows[order], node[order]
         first_of_node = np.flatnonzero(np.diff(node, prepend=-1))
-        within = numbers - np.repeat(numbers[first_of_node], np.diff(first_of_node, append=len(node)))
         inner = np.flatnonzero(np.diff(numbers, prepend=-1))
         members = np.diff(inner, append=len(numbers))
         # Strings before a branch keep lower numbers: shift by how many rows lie in earlier branches.
         position = np.arange(len(rows)) - np.repeat(first_of_node, np.diff(first_of_node, append=len(node)))
         shift = np.repeat(position[inner], members)
         final[rows] += shift
-        del within
         many = np.repeat(members > 1, members)
         rows, node = rows[many], numbers[many]
     return final
