@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.language import UNKNOWN, languages
 from orderlake.llm.packing import pack_sequences
 from orderlake.llm.queries import fit_language, fit_toxicity, vocabulary
-from orderlake.llm.repeats import cut_repeats, whole_characters
+from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.store import stored
 from orderlake.llm.toxicity import toxicity
@@ -45,8 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that occurred earlier; those with nothing left go."""
-    cut = cut_repeats(docs)
-    text = F.when(F.col("text").isNotNull(), whole_characters("kept_bytes"))
+    cut = cut_repeats(docs, whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     return cut.withColumn("text", text).filter("text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

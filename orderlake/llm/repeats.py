@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -364,7 +364,17 @@ def text_buffer_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([data, np.zeros(8, np.uint8)]), offsets - offsets[0]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: str, length: int, schema: list[str]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Marks all bytes of each UTF-8 character that has a marked byte."""
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(leads):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, leads), np.diff(leads, append=len(data)))
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], text: str, length: int, whole_characters: bool, schema: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for documents, found in zip(batch.column("documents"), batch.column("found")):
             held = _unpacked(documents)
@@ -374,7 +384,9 @@ def _cut(batches: Iterator[pa.RecordBatch], text: str, length: int, schema: list
                 row, start, count = (found.values.field(n).to_numpy() for n in ("row", "start", "count"))
                 np.add.at(change, offsets[row] + start, 1)
                 np.add.at(change, offsets[row] + start + count + length - 1, -1)
-            gone = np.cumsum(change[:-1]) > 0
+            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+            if whole_characters:
+                gone = _whole_characters(data, gone)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             edges = offsets[:-1][np.diff(offsets) > 0]
@@ -396,13 +408,19 @@ def _cut(batches: Iterator[pa.RecordBatch], text: str, length: int, schema: list
 
 
 def cut_repeats(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 100, crowded: int = CROWDED
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length: int = 100,
+    crowded: int = CROWDED,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Add ``kept_bytes`` (the text's UTF-8 bytes that stay) and ``removed`` (spans of ``start``, ``length`` in bytes).
 
     All columns of ``documents`` pass through; one that is named like an added
     column is replaced. Strings never cross documents, and all are judged on the
-    texts as given. Null text counts as empty. Rows with one id count as one
+    texts as given. With ``whole_characters``, a character that a cut runs
+    through goes whole, so ``kept_bytes`` is valid UTF-8. Null text counts as empty. Rows with one id count as one
     place: of equal strings at the same start in them, one stays. A null id counts as
     the smallest. An empty table gives no rows.
     """
@@ -441,13 +459,4 @@ def cut_repeats(
         .groupBy("block")
         .agg(F.collect_list(F.struct("row", "start", "count")).alias("found"))
     )
-    return blocks.join(found, "block", "left").mapInArrow(lambda b: _cut(b, text_column, length, names), schema).drop("_place")
-
-
-def whole_characters(kept: str) -> Column:
-    """Text from UTF-8 bytes that may have been cut within characters; what is left of those is dropped."""
-
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
-
-    return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR)(kept)
+    return blocks.join(found, "block", "left").mapInArrow(lambda b: _cut(b, text_column, length, whole_characters, names), schema).drop("_place")

@@ -86,6 +86,17 @@ def test_repeated_strings_equal_brute_force(spark, crowded):
     assert cut_repeats(frame.limit(0)).count() == 0
 
 
+def test_cuts_through_characters_take_them_whole(spark):
+    same = "x" * 120
+    # The letters around the passage share their first and last bytes, so the repeated string begins and ends within them.
+    rows = [(1, f"a\u1ec1{same}\u1ec1b"), (2, f"c\u1ac1{same}\u1ac1d"), (3, None), (4, "\u1ec1")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = {r.doc_id: bytes(r.kept_bytes) for r in cut_repeats(frame).collect()}
+    whole = {r.doc_id: bytes(r.kept_bytes).decode() for r in cut_repeats(frame, whole_characters=True).collect()}
+    assert exact == _cut(rows, 100) and exact[2] == b"c\xe1\xab\xab\x81d"
+    assert whole == {1: "a\u1ec1x\u1ec1b", 2: "cd", 3: "", 4: "\u1ec1"}
+
+
 def test_nearest_codes_are_exact_with_ties_and_copies(spark):
     rng = np.random.default_rng(2)
     codes = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
