@@ -33,6 +33,8 @@ from orderlake.llm.textbatch import PieceTokens, text_blocks
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Open sequences of this many tasks meet in one task of the merging pass.
 MERGED_TASKS = 64
+#: Bytes of text that one step encodes, and distinct pieces whose ids a task remembers: both bound its memory.
+STEP_BYTES, KNOWN_PIECES = 1 << 20, 150_000
 
 
 def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +161,13 @@ def pack_sequences(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTokens(_encoder(spec.value))
+        table = PieceTokens(_encoder(spec.value), KNOWN_PIECES)
         windows = _Windows(window, open_windows, TaskContext.get().partitionId() << 32)
         arrow = None
         for batch in batches:
             arrow = arrow or pa.schema([(id_column, batch.schema[0].type), *_ARROW_FIELDS])
             names = batch.column(0).to_pylist()
-            for first, end, data, offsets in text_blocks(batch.column(1)):
+            for first, end, data, offsets in text_blocks(batch.column(1), STEP_BYTES):
                 cuts = piece_cuts(data, offsets)
                 ids, before = table.of(data, cuts)
                 bounds = before[np.searchsorted(cuts, offsets)]
