@@ -34,24 +34,28 @@ SEED = 42
 TREE_LIMIT = 16_384
 #: Pairs of query and node that one step of a search handles at most.
 STEP_PAIRS = 4_000_000
-_BLOCK = 65_536
+#: Shingles whose hashes are held at once.
+_BLOCK = 16_384
 
 
 def fingerprint(text: bytes, words: int) -> int:
     """64-bit SimHash of a text's word shingles; 0 without words."""
-    parts = text.lower().split()
-    if not parts:
+    data = np.frombuffer(text.lower(), np.uint8)
+    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    keep = solid.copy()
+    keep[1:] |= solid[:-1]  # of the blanks between two words, the first
+    joined = np.where(solid, data, np.uint8(0x20))[keep].tobytes().rstrip(b" ")
+    if not joined:
         return 0
-    joined = b" ".join(parts)
     blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
-    shingles = max(1, len(parts) - words + 1)
-    starts = np.concatenate([[0], blanks + 1])[:shingles].tolist()
-    ends = np.concatenate([blanks, [len(joined)]])[-shingles:].tolist()
-    cut = map(joined.__getitem__, map(slice, starts, ends))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, cut, repeat(SEED)), np.uint64, shingles)
+    shingles = max(1, len(blanks) + 2 - words)
+    starts = np.concatenate([[0], blanks + 1])[:shingles]
+    ends = np.concatenate([blanks, [len(joined)]])[-shingles:]
     counts = np.zeros(64, np.int64)
     for at in range(0, shingles, _BLOCK):
-        bits = np.unpackbits(hashes[at : at + _BLOCK].astype("<u8").view(np.uint8), bitorder="little")
+        cut = map(joined.__getitem__, map(slice, starts[at : at + _BLOCK].tolist(), ends[at : at + _BLOCK].tolist()))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, cut, repeat(SEED)), np.uint64)
+        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little")
         counts += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return int(np.packbits(2 * counts > shingles, bitorder="little").view("<u8")[0])
 
