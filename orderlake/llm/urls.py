@@ -1,9 +1,9 @@
 """Judge web addresses by rules, running few regular expressions on each.
 
 Every rule has literal tokens, such as a word of a host name. A rule is filed
-under the one that is rarest among the addresses. An address is cut into
-tokens; these fetch the rules filed under them, and only those rules' regular
-expressions run. Everything happens within a row, with Spark's own functions.
+under the one that is rarest among the addresses; a rule that fits several forms
+of an address is filed once for each. An address is cut into tokens; these fetch
+the rules filed under them, and only those rules' regular expressions run. Everything happens within a row, with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -16,28 +16,39 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 _TOKEN = r"[a-z0-9]+"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` runs on host and path together. Higher ``rank`` wins, then the longer name."""
+    """``pattern`` runs on host and path together. Higher ``rank`` wins, then the longer name.
+
+    An address that fits has all tokens of at least one of the ``forms``.
+    """
 
     name: str
     verdict: str
     pattern: str
-    tokens: tuple[str, ...]
+    forms: tuple[tuple[str, ...], ...]
     rank: int = 0
 
 
+def _squeezed(text: str) -> str:
+    """Tokens count any run of x as one, since host words repeat it at will ("xxx")."""
+    return re.sub("xx+", "x", text)
+
+
 def site_rule(verdict: str, site: str) -> Rule:
     """A rule for a host with all its subdomains, and the paths that start with the given one (``host/path``)."""
     host, _, path = site.partition("/")
     # A token at the end of the path may go on in the address, so it can't be looked up.
     whole = re.findall(_TOKEN, host.lower()) + re.findall(rf"(?<![a-z0-9])({_TOKEN})(?=[^a-z0-9])", f"/{path}".lower())
-    return Rule(site, verdict, rf"^(?:[^/]*\.)?{re.escape(host)}/{re.escape(path)}", tuple(whole), rank=1)
+    whole = tuple(map(_squeezed, whole))
+    return Rule(site, verdict, rf"^(?:[^/]*\.)?{re.escape(host)}/{re.escape(path)}", (whole,), rank=1)
 
 
 #: Words that name gambling, adult, spam, pill and tracking hosts, with the words they pair with.
+#: Of regular expressions, these may have ``?`` after their last letter and ``+`` after an x.
 HOST_WORDS = {
     "casino": "win|club|online|games?|slots?|vip",
     "bets": "free|live|best|sports?",
@@ -46,32 +57,40 @@ HOST_WORDS = {
     "spam": "farm|link|site",
     "track": "ads?|click|pixel",
 }
-CONTENT_RULES = tuple(
-    Rule(f"host:{word}", BLOCK, rf"^[^/]*\b(?:(?:{others})[-_.]?{word}|{word}[-_.]?(?:{others}))\b", (word,))
-    for word, others in HOST_WORDS.items()
-)
+
+
+def host_rule(word: str, others: str) -> Rule:
+    """A rule against hosts that name ``word`` beside one of the ``others``, as two words or written as one."""
+    plain = [_squeezed(x) for o in others.replace("x+", "x").split("|") for x in ([o[:-2], o[:-1]] if o.endswith("?") else [o])]
+    joined = [form for other in plain for form in (_squeezed(other + word), _squeezed(word + other))]
+    pattern = rf"^[^/]*\b(?:(?:{others})[-_.]?{word}|{word}[-_.]?(?:{others}))\b"
+    return Rule(f"host:{word}", BLOCK, pattern, tuple((form,) for form in [_squeezed(word), *joined]))
+
+
+CONTENT_RULES = tuple(host_rule(word, others) for word, others in HOST_WORDS.items())
 
 
 def address_parts(url: str | Column) -> tuple[Column, Column]:
     """Host (ASCII lower case) and path of an address; both empty when it is null or has no ``://``."""
     url = F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit(""))
     form = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(F.regexp_extract(url, form, 1), upper, upper.lower()), F.regexp_extract(url, form, 2)
+    return F.translate(F.regexp_extract(url, form, 1), _UPPER, _UPPER.lower()), F.regexp_extract(url, form, 2)
 
 
 def _tokens(address: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(f"({_TOKEN})")))
+    plain = F.regexp_replace(F.translate(address, _UPPER, _UPPER.lower()), "xx+", "x")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(f"({_TOKEN})")))
 
 
 def rule_index(addresses: DataFrame, rules: list[Rule]) -> dict[str, list[Rule]]:
-    """File every rule under its token that the fewest rows of ``address`` hold."""
-    known = sorted({t for r in rules for t in r.tokens})
+    """File every form of a rule under its token that the fewest rows of ``address`` hold."""
+    known = sorted({t for r in rules for form in r.forms for t in form})
     seen = addresses.select(F.explode(F.array_intersect(_tokens(F.col("address")), F.array(*map(F.lit, known)))).alias("token"))
     counts = {r.token: r["count"] for r in seen.groupBy("token").count().collect()}  # one row a token of the rules at most
     index: dict[str, list[Rule]] = {}
     for rule in rules:
-        index.setdefault(min(rule.tokens, key=lambda t: (counts.get(t, 0), t)), []).append(rule)
+        for token in {min(form, key=lambda t: (counts.get(t, 0), t)) for form in rule.forms}:
+            index.setdefault(token, []).append(rule)
     return index
 
 
@@ -92,7 +111,8 @@ def judge_urls(pages: DataFrame, sites: list[Rule], content: tuple[Rule, ...] =
         return F.struct(*[F.lit(v).alias(k) for k, v in fields])
 
     filed = F.create_map(*[x for token, own in index.items() for x in (F.lit(token), F.array(*map(row, own)))])
-    fetched = F.flatten(F.filter(F.transform(_tokens(F.col("_address")), lambda t: F.try_element_at(filed, t)), lambda x: x.isNotNull()))
+    known = F.filter(_tokens(F.col("_address")), lambda t: t.isin(list(index)))
+    fetched = F.flatten(F.transform(known, lambda t: F.element_at(filed, t)))
     fitting = F.filter(fetched, lambda r: F.regexp_like(F.col("_address"), r["pattern"]))
     return (
         parts.withColumn("_rule", F.array_max(fitting))

@@ -7,7 +7,7 @@ from collections import Counter
 
 from orderlake.llm.licenses import scan_licenses
 from orderlake.llm.quality import clean_lines
-from orderlake.llm.urls import ALLOW, BLOCK, judge_urls, site_rule
+from orderlake.llm.urls import ALLOW, BLOCK, CONTENT_RULES, HOST_WORDS, judge_urls, site_rule
 
 PROSE = " ".join(f"word{i} follows" for i in range(40)) + "."
 
@@ -50,6 +50,22 @@ def test_url_rules(spark):
     assert got == cases
 
 
+def test_looked_up_rules_equal_all_rules(spark):
+    # Made-up hosts: every pair of words, in both orders, joined and apart, alone and inside longer names.
+    hosts = {"freebets.example.org", "cheappills.example.org", "casinowin.example.org", "casino.example.org", "mycasinowin.org"}
+    for word, others in HOST_WORDS.items():
+        others = {re.sub(r".\?$", end, o) if o.endswith("?") else o.replace("x+", x) for o in others.split("|") for x in ("x", "xxxx") for end in ("", "s")}
+        for one, two in [(word, o) for o in others] + [(o, word) for o in others] + [(word, f"{o}z") for o in others]:
+            hosts |= {f"{before}{one}{mark}{two}.example.org" for mark in ("", "-", "_", ".", "--") for before in ("", "a-", "a")}
+    site = site_rule(ALLOW, "xxx.example.net/axx/")
+    cases = {f"http://{h}/a/casinowin": any(re.search(r.pattern, f"{h}/a/casinowin") for r in CONTENT_RULES) for h in hosts}
+    assert cases["http://freebets.example.org/a/casinowin"] and not cases["http://mycasinowin.org/a/casinowin"]
+    rows = spark.createDataFrame([(u,) for u in [*cases, "http://xxx.example.net/axx/1"]], "url string")
+    got = {r.url: (r.rule, r.verdict) for r in judge_urls(rows, [site]).collect()}
+    assert got.pop("http://xxx.example.net/axx/1") == (site.name, ALLOW)
+    assert got == {u: (None, BLOCK if blocked else ALLOW) for u, blocked in cases.items()}
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
