@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from orderlake.llm.licenses import scan_licenses
+from orderlake.llm.licenses import full_texts, scan_licenses
 from orderlake.llm.quality import clean_lines
 from orderlake.llm.urls import ALLOW, BLOCK, CONTENT_RULES, HOST_WORDS, judge_urls, site_rule
 
@@ -86,3 +86,22 @@ def test_licences_are_found_and_inherited(spark):
         "q/z.txt": (None, None),
         None: (None, None),
     }
+
+
+def test_licence_texts_and_wrapped_headers(spark):
+    # Made-up holders and files around real licence wording.
+    holder = "Copyright (c) 2015, Jane Roe. All rights reserved.\n"
+    texts = dict(full_texts())
+    body = {name: texts[name][texts[name].index(start) :] for name, start in (("MIT", "Permission"), ("BSD-3-Clause", "Redistribution"))}
+    files = {f"{name}/LICENSE": (text, name) for name, text in texts.items()}
+    files |= {f"titleless-{name}/COPYING": (holder + text, name) for name, text in body.items()}
+    files["bsd/LICENSE.txt"] = ("BSD 3-Clause License\n\n" + holder + "\n" + body["BSD-3-Clause"], "BSD-3-Clause")
+    files["x/bsd.c"] = (f"// {holder}// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\nint x;", "BSD-3-Clause")
+    files["x/mpl.c"] = ("/* This Source Code Form is subject to the terms of the Mozilla\n * Public License, v. 2.0. If a copy was not given, get one. */", "MPL-2.0")
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+    files["x/gpl.py"] = (gnu + "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n", "GPL-3.0")
+    files["x/own.c"] = (holder, "proprietary")
+    prose = "The river is wide and the people of the town go to the market in the morning, as they have a license to sell. " * 30
+    files["y/LICENSE"] = (prose, None)
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(rows).collect()} == {path: name for path, (_, name) in files.items()}
