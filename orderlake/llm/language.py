@@ -102,6 +102,8 @@ def _chosen(odds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def shares_column(column: pa.Array, model: LanguageModel) -> np.ndarray:
     """Share of every language in each text; rows of zeros where a text has no letter."""
     out = np.zeros((len(column), len(model.names)))
+    if not model.names:
+        return out
     for first, _, data, offsets in text_blocks(column):
         for lo, _, words in word_steps(data, offsets):
             if not len(words.starts):
@@ -123,7 +125,8 @@ def shares_column(column: pa.Array, model: LanguageModel) -> np.ndarray:
 def languages(spark: SparkSession, text: str | Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` (the largest share), ``share`` and ``mixture`` (every language found, largest first).
 
-    Null texts and texts without a letter get ``und`` with share 0 and no mixture.
+    Null texts and texts without a letter get ``und`` with share 0 and no mixture, and
+    so do all texts when the model knows no language.
     """
     shared = spark.sparkContext.broadcast(model)
 

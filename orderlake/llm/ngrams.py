@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.store import stored
 from orderlake.llm.textbatch import row_blocks
 
 #: Bytes that one step handles, so that its arrays stay in the processor's cache.
@@ -71,19 +72,28 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str, per_label: int, most_bytes: int) -> list:
-    """Texts of at most ``per_label`` rows of every label, chosen by a hash of the id.
+def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str, per_label: int, most_bytes: int) -> list[tuple]:
+    """Pairs of text and label, up to ``per_label`` of every label, chosen by a hash of the id.
 
-    ``labels`` has ``id`` and ``label``. The rows are chosen without their texts,
-    and the choice is broadcast, so no text is shuffled. Texts above ``most_bytes``
-    are left out afterwards, which bounds the size of the sample.
+    ``labels`` has ``id`` and ``label``. No text is longer than ``most_bytes``, which
+    bounds the size of the sample. Texts within that length come first. A label
+    with too few of them is filled up with pieces of its longer texts: one of
+    each, then a second one, and so on. The rows are chosen without their texts,
+    and the choice is broadcast, so no text is shuffled whole.
     """
+    texts = documents.select(F.col(id_column).alias("id"), "text").filter("text is not null")
+    sizes = texts.groupBy("id").agg(F.min(F.octet_length("text")).alias("bytes"))
+    known = labels.filter("id is not null and label is not null").select("id", "label").distinct().join(sizes, "id")
     place = F.shiftrightunsigned(F.xxhash64("id"), 1)  # from 0 to 2 ** 63, evenly
-    known = labels.filter("id is not null and label is not null").select("id", "label", place.alias("place"))
-    counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+    pieces = F.greatest(F.ceil(F.col("bytes") / most_bytes), F.lit(1)).cast("int")
+    known = stored(known.select("id", "label", place.alias("place"), pieces.alias("pieces"), (pieces > 1).alias("long")), "labelled")
+    counts = known.groupBy("label", "long").agg(F.count(F.lit(1)).alias("rows"))
     # The smallest hashes of a label lie below a limit that its number of rows tells, so few rows are ranked.
-    low = known.join(F.broadcast(counts), "label").filter(F.col("place") / 2.0**63 * F.col("rows") <= 2 * per_label)
-    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("place", "id")))
-    chosen = ranked.filter(F.col("n") <= per_label).select("id", "label")
-    texts = documents.select(F.col(id_column).alias("id"), "text").filter(F.octet_length("text") <= most_bytes)
-    return texts.join(F.broadcast(chosen), "id").orderBy("id").select("text", "label").collect()
+    low = known.join(F.broadcast(counts), ["label", "long"]).filter(F.col("place") / 2.0**63 * F.col("rows") <= 2 * per_label)
+    turns = low.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("pieces", F.lit(per_label)) - 1)))
+    ranked = turns.withColumn("n", F.row_number().over(Window.partitionBy("label").orderBy("long", "turn", "place", "id")))
+    piece = ((F.pmod("place", "pieces") + F.col("turn")) % F.col("pieces")).cast("int").alias("piece")
+    chosen = ranked.filter(F.col("n") <= per_label).select("id", "label", piece)
+    part = F.substring(F.col("text").cast("binary"), F.col("piece") * most_bytes + 1, F.lit(most_bytes)).alias("part")
+    rows = texts.join(F.broadcast(chosen), "id").select("id", "piece", "label", part).orderBy("id", "piece").collect()
+    return [(bytes(r.part).decode(errors="ignore"), r.label) for r in rows]  # a cut may go through a character

@@ -24,7 +24,7 @@ from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.urls import ALLOW, BLOCK, judge_urls, site_rule
 from orderlake.sources.tables import read_table
 
-#: Rows a label that the classifiers are fitted on at most, and the longest text in them.
+#: Texts a label that the classifiers are fitted on at most, and the bytes of the longest; longer texts give pieces.
 SAMPLE_ROWS, SAMPLE_BYTES = 800, 20_000
 
 SITES = [site_rule(BLOCK, "net/"), site_rule(ALLOW, "example.net/en/"), site_rule(BLOCK, "example.com/de/"), site_rule(ALLOW, "org/fr/")]
@@ -67,7 +67,7 @@ def fit_language(documents: DataFrame, learn: Column) -> lang_model.LanguageMode
     """Language model from a bounded sample of the rows that ``learn`` allows."""
     known = documents.filter(learn).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
     rows = labelled_sample(documents, known, "doc_id", SAMPLE_ROWS, SAMPLE_BYTES)
-    return lang_model.train([r.text for r in rows], [r.label for r in rows])
+    return lang_model.train([text for text, _ in rows], [lang for _, lang in rows])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> toxi
     """Toxicity model from a bounded sample of the labelled rows that ``learn`` allows."""
     known = labels.filter(learn).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     rows = labelled_sample(documents, known, "doc_id", SAMPLE_ROWS, SAMPLE_BYTES)
-    return toxic_model.train([r.text for r in rows], [r.label for r in rows])
+    return toxic_model.train([text for text, _ in rows], [toxic for _, toxic in rows])
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

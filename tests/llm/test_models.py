@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from orderlake.llm import queries
 from orderlake.llm.language import languages, train
+from orderlake.llm.ngrams import labelled_sample
 
 
 def test_languages_of_held_out_documents(spark, small_tables):
@@ -24,6 +25,24 @@ def test_mixtures_and_texts_without_letters(spark):
     assert [(got[i].lang, got[i].share) for i in (2, 3, 4)] == [("und", 0.0)] * 3
 
 
+def test_samples_are_filled_from_long_texts(spark):
+    # Made-up texts: "mixed" has enough short ones among long ones, "few" has one short one, "long" has none.
+    texts = [("mixed", f"{i} " + "é" * (200 if i % 4 else 5)) for i in range(40)]
+    texts += [("few", "short"), ("few", "ab" * 100), ("long", "é" * 101), ("long", "cd" * 26), ("none", None)]
+    documents = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    sample = labelled_sample(documents, documents.selectExpr("doc_id id", "lang label"), "doc_id", per_label=6, most_bytes=51)
+    got = {lang: sorted(t for t, own in sample if own == lang) for _, lang in sample}
+    assert {lang: len(own) for lang, own in got.items()} == {"mixed": 6, "few": 5, "long": 6}
+    assert set(got["mixed"]) <= {t for _, t in texts if t}
+    assert "short" in got["few"] and sum(map(len, got["few"])) == 205
+    assert "".join(got["long"]).count("é") >= 98 and all(len(t.encode()) <= 51 for t, _ in sample)
+
+
+def test_no_language_is_found_when_none_was_learnt(spark):
+    frame = spark.createDataFrame([("some words",), (None,)], "text string").select(languages(spark, "text", train([], [])).alias("x"))
+    assert [(r.x.lang, r.x.share, r.x.mixture) for r in frame.collect()] == [("und", 0.0, [])] * 2
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = queries.document_toxicity(spark, tables).filter("held_out")
