@@ -13,7 +13,7 @@ from orderlake.llm.language import UNKNOWN, languages
 from orderlake.llm.packing import pack_sequences
 from orderlake.llm.queries import fit_language, fit_toxicity, vocabulary
 from orderlake.llm.repeats import cut_repeats
-from orderlake.llm.simhash import simhash_groups
+from orderlake.llm.simhash import near_groups, simhash
 from orderlake.llm.store import stored
 from orderlake.llm.toxicity import toxicity
 from orderlake.sources.tables import read_table
@@ -36,11 +36,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once if it is repeated."""
-    groups = simhash_groups(docs, words=3, radius=3)
-    first = stored(groups.filter("id = component_id").groupBy(F.col("id").alias("doc_id")).agg(F.count(F.lit(1)).alias("rows")), "kept")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-    return kept if first.filter("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows are told apart by numbers of their own. So those without an id, or with
+    an id that others have too, go only if their text is a near duplicate. A
+    null id counts as the largest.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    prints = stored(rows.select(F.col("_row").alias("id"), "doc_id", simhash("text", words=3).alias("code")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
+    kept = near_groups(prints, radius=3).groupBy("component_id").agg(first).select(F.col("first.id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from orderlake.llm import hamming, simhash
 from orderlake.llm.components import components
 from orderlake.llm.repeats import cut_repeats
@@ -54,6 +55,14 @@ def test_simhash_of_odd_rows(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept_unless_their_text_is_repeated(spark):
+    text = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnop", k=60))
+    rows = [(None, text(1)), (None, text(2)), (None, text(2)), (7, text(3)), (7, text(4)), (7, text(4)), (8, text(4)), (5, text(5)), (None, text(5)), (9, text(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(((r.doc_id, r.text) for r in keep_one_of_each_group(spark, docs, "").collect()), key=str)
+    assert got == sorted([(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4)), (5, text(5))], key=str)
+
+
 def _cut(rows: list[tuple[int, str | None]], length: int) -> dict[int, bytes]:
     seen: set[bytes] = set()
     out = {}
