@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import language as lang_model
+from orderlake.llm import linechain
 from orderlake.llm import toxicity as toxic_model
 from orderlake.llm.bpe import bpe_decode, bpe_encode
 from orderlake.llm.hamming import nearest_codes, sign_code
@@ -22,6 +23,7 @@ from orderlake.llm.quality import clean_lines
 from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.urls import ALLOW, BLOCK, judge_urls, site_rule
+from orderlake.llm.whitening import whiten
 from orderlake.sources.tables import read_table
 
 #: Texts a label that the classifiers are fitted on at most, and the bytes of the longest; longer texts give pieces.
@@ -123,3 +125,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of all embeddings."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=16)
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, learn: Column) -> linechain.ChainModel:
+    """Line model of quality from a bounded sample of the labelled rows that ``learn`` allows."""
+    known = labels.filter(learn).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    rows = labelled_sample(documents, known, "doc_id", SAMPLE_ROWS, SAMPLE_BYTES)
+    return linechain.train([text for text, _ in rows], [good for _, good in rows])
+
+
+def document_quality(spark: SparkSession, tables_dir: str, least: float = 0.3) -> DataFrame:
+    """Quality score of all documents, learnt from four of five folds of the labels; good from ``least`` on.
+
+    Empty and null texts get the score of a line without features. A null id
+    gives a null ``held_out``.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = fit_quality(documents, read_table(spark, tables_dir, "labels"), ~held_out)
+    scored = documents.select("doc_id", held_out.alias("held_out"), linechain.text_quality(spark, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
