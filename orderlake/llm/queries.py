@@ -19,9 +19,11 @@ from orderlake.llm.bpe import bpe_decode, bpe_encode
 from orderlake.llm.hamming import nearest_codes, sign_code
 from orderlake.llm.ngrams import labelled_sample
 from orderlake.llm.packing import pack_sequences
+from orderlake.llm.prefixes import WIDTH, prefix_nodes, turn_paths
 from orderlake.llm.quality import clean_lines
 from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import simhash_groups
+from orderlake.llm.store import stored
 from orderlake.llm.urls import ALLOW, BLOCK, judge_urls, site_rule
 from orderlake.llm.whitening import whiten
 from orderlake.sources.tables import read_table
@@ -150,3 +152,24 @@ def document_quality(spark: SparkSession, tables_dir: str, least: float = 0.3) -
     model = fit_quality(documents, read_table(spark, tables_dir, "labels"), ~held_out)
     scored = documents.select("doc_id", held_out.alias("held_out"), linechain.text_quality(spark, "text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def branched_paths(paths: DataFrame, family: int = 5, most: int = 9) -> DataFrame:
+    """Conversations that open like another one, as branches of a dialogue do.
+
+    The first ``h`` turns of each are those of the first conversation of its
+    family (ids from one multiple of ``family`` to the next), or none if there
+    is no such conversation. ``h`` follows from a checksum of the id.
+    """
+    head = F.crc32(F.col("conv_id").cast("string").cast("binary")) % most * WIDTH
+    start = F.col("conv_id") - F.col("conv_id") % family
+    openings = paths.filter(F.col("conv_id") % family == 0).select(F.col("conv_id").alias("_start"), F.substring("path", 1, most * WIDTH).alias("_opening"))
+    opening = F.substring(F.coalesce("_opening", F.lit(b"")), F.lit(1), head.cast("int"))
+    joined = paths.join(openings, start == F.col("_start"), "left")
+    return joined.select("conv_id", F.concat(opening, F.substring("path", (head + 1).cast("int"), F.octet_length("path"))).alias("path"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct prefix of the branched conversations, with its size and what sharing it saves."""
+    paths = stored(turn_paths(read_table(spark, tables_dir, "conversations")), "turns")
+    return prefix_nodes(branched_paths(paths))
