@@ -124,7 +124,7 @@ def silver_cleanse(spark: SparkSession, tables_dir: str, work_dir: str | None =
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "silver_cleanse")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
-    _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
+    _await(start_silver(bronze, f"{work}/silver", f"{work}/_checkpoints/silver"))
     return read_or_empty(spark, f"{work}/silver", STORED_SILVER_SCHEMA).select(*ORDER_COLUMNS)
 
 
@@ -159,7 +159,7 @@ def bronze_to_gold(spark: SparkSession, tables_dir: str, work_dir: str | None =
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "bronze_to_gold")
     bronze = stored_table_stream(spark, tables_dir, "order_events")
-    _await(start_silver(bronze, f"{work}/silver", f"{work}/silver_keys", f"{work}/_checkpoints/silver"))
+    _await(start_silver(bronze, f"{work}/silver", f"{work}/_checkpoints/silver"))
     _await(start_gold(silver_stream(spark, f"{work}/silver"), f"{work}/gold", f"{work}/_checkpoints/gold"))
     return read_or_empty(spark, f"{work}/gold", GOLD_SCHEMA)
 

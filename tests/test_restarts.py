@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from orderlake.plans import ingest
+from orderlake.sources.topic import topic_files_source
 from orderlake.streaming import jobs
+from orderlake.streaming.batches import complete_batch_partition
 from tests.compare import normalize
-from tests.helpers import bronze_rows, scratch
+from tests.helpers import T0, order_payload, scratch, silver_rows, topic_records, write_in_order
 
 STREAMED = [
     "bronze_ingest",
@@ -56,25 +60,45 @@ def test_a_job_resumes_in_its_work_dir(spark, folder_tables):
     assert [*counts, ingest.bronze_ingest(spark, root, work_dir=work).count()] == [30, 30, 40]
 
 
-def test_a_replayed_silver_batch_does_not_count_twice_in_gold(spark):
+def test_a_repeated_silver_batch_does_not_count_twice_in_gold(spark):
     root = scratch()
-    row = {"price": 100.0, "quantity": 1, "region": "r", "city_province": "c", "kafka_partition": 0}
-    orders = [row | {"order_id": f"o{i}", "timestamp": f"2024-01-01T00:0{i}:00+00:00", "kafka_offset": i} for i in range(3)]
-    write = jobs.SilverBatchWriter(f"{root}/silver", f"{root}/keys")
-    for _ in range(2):
-        write(bronze_rows(spark, orders), 0)
+
+    def orders(ids):
+        row = {"timestamp": T0, "price": 100.0, "quantity": 1, "total_amount": 100.0, "region": "r", "city_province": "c"}
+        return silver_rows(spark, [row | {"order_id": f"o{i}", "timestamp": T0 + dt.timedelta(minutes=i)} for i in ids])
+
+    for ids, batch in (([0, 1], 0), ([0, 1, 2], 0), ([9], 1)):  # the first attempt left a row out
+        complete_batch_partition(orders(ids), f"{root}/silver", jobs.STORED_SILVER_SCHEMA, batch, "order_id")
         jobs.run_gold_once(spark, f"{root}/silver", f"{root}/gold", f"{root}/checkpoint")
-    last = orders[0] | {"order_id": "o9", "timestamp": "2024-01-01T00:09:00+00:00", "kafka_offset": 9}
-    write(bronze_rows(spark, [last]), 1)
-    jobs.run_gold_once(spark, f"{root}/silver", f"{root}/gold", f"{root}/checkpoint")
     assert spark.read.parquet(f"{root}/gold").agg(F.sum("total_sales")).first()[0] == 300.0
 
 
 def test_a_failing_stage_stops_the_others(spark, tiny_tables, monkeypatch):
-    def fail(self, batch, batch_id):
+    def fail(*args):
         raise ValueError("made to fail")
 
-    monkeypatch.setattr(jobs.SilverBatchWriter, "__call__", fail)
+    monkeypatch.setattr(jobs, "complete_batch_partition", fail)
     with pytest.raises(StreamingQueryException):
         ingest.medallion_run(spark, tiny_tables, triggers=("1 second", "1 second", "1 second"))
     assert not spark.streams.active
+
+
+def test_daily_runs_continue_one_another(spark):
+    """Three runs over a growing topic: copies of known orders and late orders change nothing, a run without news adds nothing."""
+    topic, root = f"{scratch()}/topic", scratch()
+    at = "2024-01-0{}T00:0{}:00+00:00".format
+    days = [
+        [order_payload(order_id="a", timestamp=at(1, 1)), order_payload(order_id="b", timestamp=at(1, 5))],
+        [order_payload(order_id="a", timestamp=at(1, 1), price=7), order_payload(order_id="late", timestamp=at(1, 2)), order_payload(order_id="c", timestamp=at(2, 1))],
+        [order_payload(order_id="d", timestamp=at(3, 1)), order_payload(order_id="b", region=None)],
+    ]
+    counts = []
+    for day, payloads in enumerate(days):
+        write_in_order([topic_records(spark, payloads, start=10 * day)], topic)
+        for _ in range(2):
+            layout = jobs.run_medallion(spark, topic_files_source(spark, topic), root)
+            counts.append(tuple(spark.read.parquet(layout.table(t)).count() for t in ("bronze", "silver", "gold")))
+    assert counts[0::2] == counts[1::2] == [(2, 2, 1), (5, 4, 2), (7, 5, 3)]
+    gold = spark.read.parquet(layout.table("gold"))
+    assert [r.window_start.strftime("%d %H:%M") for r in gold.orderBy("window_start").collect()] == ["01 00:01", "01 00:05", "02 00:01"]
+    assert gold.agg(F.sum("total_sales")).first()[0] == 600000.0
