@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import ORDER_COLUMNS, ORDER_SCHEMA
+from orderlake.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
 # An ISO 8601 date-time: date, 'T', time with optional fraction, optional UTC offset.
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 
-# Non-standard number tokens that the order parser accepts (JSON itself has none).
-_NON_NUMERIC_TOKEN = r"(?<pre>:\s*)[-+]?(NaN|Infinity)(?<post>\s*[,}])"
+# NaN and Infinity are read as numbers though JSON has no such tokens; single quotes aren't quotes.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-_BYTE_ORDER_MARK = "﻿"
+# Marks the object that is put after a payload while parsing, to see where the payload ends.
+_END = "end of payload \u241c"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,46 +46,78 @@ def decode_payload(df: DataFrame, keep_raw: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def _only_object(payload: Column, schema: T.StructType) -> Column:
-    """The payload as one object, else null: as the element of an array, nothing may follow or precede it."""
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), options)
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+def parse_order_json(col: str | Column) -> Column:
+    """A payload's 14 order fields as sent, each with its own JSON type; null unless it is exactly one object.
+
+    Unknown keys are ignored and names match case-sensitively. The payload is
+    read as the first of two array elements, so neither truncated text nor
+    anything before or after the object passes. ``flatten_order`` turns the
+    fields into typed columns.
+    """
+    fields = T.StructType([T.StructField(name, T.VariantType()) for name in ORDER_COLUMNS])
+    padded = F.concat(F.lit("["), _col(col), F.lit(f',{{"order_id":"{_END}"}}]'))
+    elements = F.from_json(padded, T.ArrayType(fields), _JSON_OPTIONS)
+
+    def only(found: Column) -> Column:
+        last = F.try_variant_get(F.get(found, F.lit(1))["order_id"], "$", "string")
+        return F.when((F.size(found) == 2) & (last == _END), F.get(found, F.lit(0)))
+
+    return F.get(F.transform(F.array(elements), only), F.lit(0))  # names the elements, so they are parsed once
+
+
+def json_type(value: Column) -> Column:
+    """Type of a variant: string, number, boolean, null, array or object."""
+    kind = F.schema_of_variant(value)
+    named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    found = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+    for spark_name, name in named.items():
+        found = found.when(kind == spark_name, name)
+    return found.when(kind.isNotNull(), "number")
 
 
-def parse_order_json(col: str | Column, schema: T.StructType = ORDER_SCHEMA) -> Column:
-    """Parse one payload against the fixed order schema, permissively.
+def fitting_value(value: Column, kind: T.DataType) -> Column:
+    """A variant as an order field of type ``kind``, or null if its JSON type doesn't fit.
 
-    Unknown keys are ignored and names match case-sensitively. A value that
-    does not fit its field's type (a quoted number, ``2.0`` for an int) gives
-    null for that field only; text that is not a JSON object gives all nulls.
-    The bare token NaN reads as NaN.
+    A quoted number isn't a number, ``2.0`` isn't a whole number and a number isn't
+    text. Whole numbers fill double fields.
     """
-    return _only_object(_col(col), schema)
+    sent = F.schema_of_variant(value)
+    if isinstance(kind, T.StringType):
+        fits = sent == "STRING"
+    elif isinstance(kind, T.IntegerType):
+        fits = sent == "BIGINT"
+    else:
+        fits = sent.isin("BIGINT", "DOUBLE") | sent.startswith("DECIMAL")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
 
 
 def flatten_order(df: DataFrame, col: str = "order", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Expand a parsed order struct into its 14 columns, keeping ``keep`` after them."""
-    return df.select(*[F.col(f"{col}.{name}").alias(name) for name in ORDER_COLUMNS], *keep)
+    """Expand a parsed order into its 14 typed columns, keeping ``keep`` after them.
+
+    A field whose value doesn't fit its type is null; the others survive.
+    """
+    return df.select(*[fitting_value(F.col(f"{col}.{name}"), kind).alias(name) for name, kind in ORDER_FIELDS], *keep)
+
+
+def json_fields(df: DataFrame, col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per top-level field of a JSON object in ``col``: ``field``, its ``value`` and the columns to ``keep``.
+
+    Keys are unescaped. A key that an object repeats gives one row, with its first value.
+    """
+    fields = F.from_json(F.col(col), T.MapType(T.StringType(), T.VariantType()), _JSON_OPTIONS)
+    parsed = df.select(fields.alias("_fields"), *keep)
+    each = parsed.select(F.map_keys("_fields").alias("_keys"), *keep, F.posexplode("_fields").alias("_at", "field", "value"))
+    return each.filter(F.array_position("_keys", F.col("field")) == F.col("_at") + 1).drop("_keys", "_at")
 
 
 def is_json_object(col: str | Column) -> Column:
-    """True when the text is one JSON object (what the order parser can use).
+    """True when the text is exactly one JSON object (what the order parser can use).
 
     Empty text, ``null``, arrays, scalars, truncated objects, trailing text and
     a leading byte-order mark are not. NaN and Infinity tokens are accepted, as
     the order parser accepts them.
     """
-    c = _col(col)
-    standard = F.regexp_replace(c, _NON_NUMERIC_TOKEN, "${pre}0${post}")
-    trimmed = F.trim(c)
-    return (
-        c.isNotNull()
-        & ~c.startswith(_BYTE_ORDER_MARK)
-        & trimmed.endswith("}")
-        & F.json_object_keys(standard).isNotNull()
-        & _only_object(c, ORDER_SCHEMA).isNotNull()
-    )
+    return parse_order_json(col).isNotNull()
 
 
 def encode_order_json(df: DataFrame, cols: tuple[str, ...] = ORDER_COLUMNS) -> Column:

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.codec import is_json_object
+from orderlake.functions.codec import fitting_value, is_json_object, json_fields, json_type, parse_order_json
 from orderlake.functions.timeparts import seconds_between
 from orderlake.operators.joins import hot_keys, salted_join
 from orderlake.operators.ordered import with_previous
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
 
 def total_amount_mismatch(bronze: DataFrame) -> DataFrame:
@@ -179,26 +179,44 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def payload_problem(value: str | Column = "value") -> Column:
+def payload_problem(value: str | Column = "value", order: str | Column | None = None) -> Column:
     """Why a topic payload cannot become an order row, or null when it can.
 
     ``null_value``, ``empty`` (no bytes), or ``not_object`` for anything that is
     not exactly one JSON object. Objects with mistyped or unknown fields pass.
+    ``order`` is the payload as ``parse_order_json`` gives it, where that is at hand.
     """
     v = F.col(value) if isinstance(value, str) else value
+    parsed = parse_order_json(v.cast("string")) if order is None else F.col(order) if isinstance(order, str) else order
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.length(v) == 0, F.lit("empty"))
-        .when(~is_json_object(v.cast("string")), F.lit("not_object"))
+        .when(parsed.isNull(), F.lit("not_object"))
     )
 
 
-def malformed_messages(messages: DataFrame) -> DataFrame:
-    """Topic records whose payload cannot become an order row, with the reason and raw text."""
-    return (
-        messages.withColumn("reason", payload_problem())
-        .filter(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_text"))
+def payload_field_drift(messages: DataFrame) -> DataFrame:
+    """Which top-level fields and JSON types the payloads on the topic really have.
+
+    One row per field and type that occur together, over payloads that are one
+    JSON object: how many records have it, how many values don't fit the order
+    schema and so become null in bronze, and the broker times of the first and
+    last such record. A key that an object repeats counts once, as it stands first.
+    """
+    texts = messages.select("timestamp", F.col("value").cast("string").alias("text"))
+    fields = json_fields(texts.filter(is_json_object("text")), "text", keep=("timestamp",))
+    value, name = F.col("value"), F.col("field")
+    lost = F.lit(False)
+    for kind in {kind for _, kind in ORDER_FIELDS}:
+        own = [n for n, k in ORDER_FIELDS if k == kind]
+        lost = lost | (name.isin(own) & fitting_value(value, kind).isNull())
+    typed = fields.select("timestamp", "field", json_type(value).alias("json_type"), lost.alias("lost"))
+    return typed.groupBy("field", "json_type").agg(
+        F.first(F.col("field").isin(*ORDER_COLUMNS)).alias("known"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lost") & (F.col("json_type") != "null")).alias("nulled"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
     )
 
 

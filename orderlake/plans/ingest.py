@@ -22,12 +22,12 @@ from orderlake.operators.cleanse import (
     silver_rejects,
 )
 from orderlake.operators.quality import payload_problem
-from orderlake.plans.layers import to_bronze
 from orderlake.schemas import (
     BRONZE_SCHEMA,
     CUSTOMER_SCHEMA,
     GOLD_SCHEMA,
     ORDER_COLUMNS,
+    POSITION_COLUMNS,
     PRODUCT_SCHEMA,
     RAW_BRONZE_SCHEMA,
     SILVER_SCHEMA,
@@ -266,20 +266,27 @@ def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic: unusable payloads go to a quarantine folder, the rest to bronze.
 
-    Each micro-batch is flagged and split by the flag, so no join is needed;
-    the two writes each read the batch's records once.
+    Every payload of a micro-batch is parsed once. The parsed batch is kept for
+    the two writes and split by whether it has a reason for quarantine.
     """
     ensure_utc(spark)
     work = work_dir or new_work_dir(spark, "quarantine")
+    position = ("topic", "partition", "offset", "timestamp")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("reason", payload_problem())
-        bad = flagged.filter(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_text")
-        )
-        good = to_bronze(flagged.filter(F.col("reason").isNull()))
-        write_batch_partition(bad, f"{work}/quarantine", batch_id)
-        write_batch_partition(good, f"{work}/bronze", batch_id)
+        text = F.col("value").cast("string")
+        parsed = batch.select(parse_order_json(text).alias("order"), "value", F.struct(*position).alias("record"))
+        reason = payload_problem("value", "order").alias("reason")
+        raw = F.when(reason.isNotNull(), text).alias("raw_text")
+        rows = flatten_order(parsed, "order", keep=("record", reason, raw)).persist()
+        try:
+            bad = rows.filter(F.col("reason").isNotNull()).select("record.topic", "record.partition", "record.offset", "reason", "raw_text")
+            places = zip(("partition", "offset", "timestamp"), POSITION_COLUMNS)
+            good = rows.filter(F.col("reason").isNull()).select(*ORDER_COLUMNS, *[F.col(f"record.{a}").alias(b) for a, b in places])
+            write_batch_partition(bad, f"{work}/quarantine", batch_id)
+            write_batch_partition(good, f"{work}/bronze", batch_id)
+        finally:
+            rows.unpersist()
 
     writer = _messages(spark, tables_dir).writeStream.foreachBatch(split).option(
         "checkpointLocation", f"{work}/_checkpoints/quarantine"

@@ -345,3 +345,8 @@ def gold_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_freshness_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far gold trails silver per place: latest event time against latest closed window."""
     return quality.gold_freshness_by_place(_gold(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def payload_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that producers really send, and the values that the order schema loses."""
+    return quality.payload_field_drift(_table(spark, tables_dir, "order_messages"))

@@ -7,8 +7,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from orderlake.functions.codec import format_event_time, is_json_object, parse_event_time, parse_order_json
-from orderlake.operators.quality import malformed_messages
+from orderlake.functions.codec import flatten_order, format_event_time, is_json_object, parse_event_time, parse_order_json
+from orderlake.operators.quality import payload_field_drift, payload_problem
 from orderlake.plans.layers import to_bronze
 from orderlake.sources.topic import order_messages
 from tests.helpers import order_payload, silver_rows, topic_records
@@ -71,7 +71,7 @@ def test_json_object_test(spark):
 
 def test_malformed_message_reasons(spark):
     payloads = [order_payload(), None, b"", "null", "[1]", '{"x": ', "﻿" + order_payload(), order_payload(price="1")]
-    got = {r["offset"]: r["reason"] for r in malformed_messages(topic_records(spark, payloads)).collect()}
+    got = {r[0]: r[1] for r in topic_records(spark, payloads).select("offset", payload_problem()).collect() if r[1]}
     assert got == {1: "null_value", 2: "empty", 3: "not_object", 4: "not_object", 5: "not_object", 6: "not_object"}
 
 
@@ -121,12 +121,63 @@ def test_formatted_time_is_utc_text(spark):
 
 
 def test_only_one_whole_object_is_an_order(spark):
-    payloads = ['{"order_id":"a"} tail', '{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"}}', "{'order_id':'a'}"]
+    payloads = ['{"order_id":"a"} tail', '{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"}}', "{'order_id':'a'}", '{"order_id":"a"}] x', '{"order_id":"a"}] {"b":1}', '{"order_id":"a"}]', '{"order_id":"a",}']
     rows = spark.createDataFrame([(p,) for p in ['{"order_id":"a"}', *payloads]], "p string")
-    got = rows.select(parse_order_json("p")["order_id"].alias("id"), is_json_object("p").alias("ok")).collect()
+    got = flatten_order(rows.select("p", parse_order_json("p").alias("order"), is_json_object("p").alias("ok")), keep=("ok",))
+    got = got.select(F.col("order_id").alias("id"), "ok").collect()
     assert [(r.id, r.ok) for r in got] == [("a", True)] + [(None, False)] * len(payloads)
 
 
 def test_times_without_seconds(spark):
     rows = spark.createDataFrame([("2024-01-01T07:05+07:00",), ("2024-01-01T00:05Z",), ("2024-01-01T00:05",)], "t string")
     assert {str(r[0]) for r in rows.select(parse_event_time("t").cast("string")).collect()} == {"2024-01-01 00:05:00"}
+
+
+def test_values_of_another_type_are_null_alone(spark):
+    """Made-up payloads with values that a careless producer might send."""
+    sent = {
+        '"order_id": 5': ("order_id", None),
+        '"order_id": {"x": 1}': ("order_id", None),
+        '"order_id": true': ("order_id", None),
+        '"price": "NaN"': ("price", None),
+        '"price": "1.5"': ("price", None),
+        '"price": true': ("price", None),
+        '"price": 7': ("price", 7.0),
+        '"price": -Infinity': ("price", float("-inf")),
+        '"price": 12345678901234567890123': ("price", 12345678901234567890123.0),
+        '"quantity": 2.0': ("quantity", None),
+        '"quantity": 3000000000': ("quantity", None),
+        '"quantity": 1e2': ("quantity", None),
+        '"quantity": -3': ("quantity", -3),
+    }
+    rows = _bronze(spark, [f'{{{field}, "region": "r"}}' for field in sent])
+    assert [rows[i][name] for i, (name, _) in enumerate(sent.values())] == [v for _, v in sent.values()]
+    assert all(r["region"] == "r" for r in rows.values())
+
+
+def test_field_drift_counts_types_and_lost_values(spark):
+    """Made-up payloads: repeated and escaped keys, the NaN token, unknown fields."""
+    payloads = [
+        '{"order_id": "a", "price": "5", "quantity": 2.0, "note": [1]}',
+        '{"order_id": "b", "price": NaN, "quantity": null, "note": {"x": 1}, "Order_ID": 1}',
+        '{"order\\u005fid": "c", "price": 5, "price": "5", "note": null}',
+        '{"order_id": 4, "price": 1.5, "quantity": 9999999999, "ok": true}',
+        '{"order_id": "lost"',
+        None,
+    ]
+    rows = payload_field_drift(topic_records(spark, payloads)).collect()
+    assert {(r.field, r.json_type): (r.known, r.records, r.nulled) for r in rows} == {
+        ("order_id", "string"): (True, 3, 0),
+        ("order_id", "number"): (True, 1, 1),
+        ("price", "string"): (True, 1, 1),
+        ("price", "number"): (True, 3, 0),
+        ("quantity", "number"): (True, 2, 2),
+        ("quantity", "null"): (True, 1, 0),
+        ("note", "array"): (False, 1, 0),
+        ("note", "object"): (False, 1, 0),
+        ("note", "null"): (False, 1, 0),
+        ("Order_ID", "number"): (False, 1, 0),
+        ("ok", "boolean"): (False, 1, 0),
+    }
+    seen = {(r.field, r.json_type): (r.first_seen.second, r.last_seen.second) for r in rows}
+    assert seen["order_id", "string"] == (0, 2) and seen["price", "number"] == (1, 3)
