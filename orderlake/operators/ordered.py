@@ -121,6 +121,22 @@ def latest_before(
     return joined.select(*df.columns, best.alias(out))
 
 
+def count_below(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
+    """Each distinct ``value`` with ``below``, the number of rows whose value is strictly smaller.
+
+    Equal values are counted before they are sorted, so a value that most rows
+    share is one row here. Null is the smallest value.
+    """
+    ranged = _runs(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")), [value], partitions)
+    before = Window.partitionBy(_RUN).orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.sum("_rows").over(before))
+    carried = ranged.groupBy(F.col(_RUN).alias("_carry_run")).agg(F.sum("_rows").alias("_run_rows"))
+    earlier = Window.orderBy("_carry_run").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select("_carry_run", F.sum("_run_rows").over(earlier).alias("_carry"))
+    joined = local.join(F.broadcast(carried), F.col(_RUN) == F.col("_carry_run"))
+    return joined.select(value, (F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))).alias("below"))
+
+
 def top_k_per_group(
     df: DataFrame,
     groups: Sequence[str],

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import arrival, metrics, quality, sales, series, windows
+from orderlake.operators import arrival, baskets, customers, metrics, quality, sales, series, windows
 from orderlake.operators.enrich import assemble_order_event, dedup_dimension
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.tables import read_table
@@ -350,3 +350,18 @@ def gold_freshness_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields and JSON types that producers really send, and the values that the order schema loses."""
     return quality.payload_field_drift(_table(spark, tables_dir, "order_messages"))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they ordered, for marketing segments."""
+    return customers.rfm_scores(_silver(spark, tables_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back, by day of first order and days since."""
+    return customers.retention_cohorts(_silver(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the five others that most of its customers also bought, for recommendations."""
+    return baskets.bought_together(_silver(spark, tables_dir))
