@@ -18,9 +18,12 @@ from orderlake.operators.cleanse import (
     cleanse_fields,
     dedup_orders,
     first_arrivals,
+    repaired_geography,
     require_geography,
     silver_rejects,
 )
+from orderlake.operators.customers import add_missing_customers
+from orderlake.operators.enrich import assemble_order_event
 from orderlake.operators.quality import payload_problem
 from orderlake.schemas import (
     BRONZE_SCHEMA,
@@ -34,9 +37,10 @@ from orderlake.schemas import (
 )
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
+from orderlake.sources.replace import restore_table, rewrite_table
 from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream, table_pattern
-from orderlake.sources.topic import kafka_source, order_messages, topic_files_source
-from orderlake.streaming.batches import BATCH_COLUMN, write_batch_partition
+from orderlake.sources.topic import kafka_sink, kafka_source, order_messages, topic_files_source
+from orderlake.streaming.batches import BATCH_COLUMN, complete_batch_partition, write_batch_partition
 from orderlake.streaming.jobs import (
     STORED_SILVER_SCHEMA,
     run_medallion,
@@ -50,14 +54,7 @@ from orderlake.streaming.status import StatusLogWriter, read_latest_status
 from orderlake.streaming.triggers import AVAILABLE_NOW, drain_available
 
 
-# Published messages as stored on the file topic, and quarantined records as stored.
-PUBLISHED_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-    ]
-)
+# Quarantined records as stored.
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -70,6 +67,10 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+# The partition of silver that holds repaired orders; micro-batches count from 0.
+REPAIRED_BATCH = -1
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -208,51 +209,130 @@ def archive_replay_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/bronze")
 
 
-def archive_backfill_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_backfill_silver(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Rebuild silver from the archive: replay, cleanse, keep the first copy by file and line.
 
-    Each run writes a whole new backfilled silver table in its own folder,
-    which replaces the previous backfill for readers of that folder.
+    With ``path``, the result replaces the table of an earlier backfill there.
     """
     ensure_utc(spark)
-    work = new_work_dir(spark, "archive_silver")
     bronze = _archive_bronze(read_table(spark, tables_dir, "order_archive"))
     firsts = first_arrivals(cleanse_fields(bronze), order=("file_name", "line_number"))
-    require_geography(firsts).select(*ORDER_COLUMNS).write.parquet(f"{work}/silver")
-    return spark.read.parquet(f"{work}/silver")
+    silver = require_geography(firsts).select(*ORDER_COLUMNS)
+    return rewrite_table(silver, path or f"{new_work_dir(spark, 'archive_silver')}/silver")
+
+
+def _publish(
+    messages: DataFrame, work: str, servers: str | None, topic: str | None, auth: dict[str, str] | None
+) -> DataFrame:
+    """Publish messages through a checkpointed stream and return what was published.
+
+    With ``servers`` and ``topic`` they go to that topic. A copy beside the
+    checkpoint lists them, since a topic can't be read back like a table; without
+    a broker that table, which has the topic's ``key`` and ``value``, is the topic.
+    """
+    spark = messages.sparkSession
+    if servers and topic:
+        _await(drain_available(kafka_sink(messages, servers, topic, f"{work}/_checkpoints/broker", auth)).start())
+    _await(drain_available(append_table_sink(messages, f"{work}/topic", f"{work}/_checkpoints/publish")).start())
+    return read_or_empty(spark, f"{work}/topic", messages.schema).withColumn("value", F.col("value").cast("string"))
 
 
-def publish_order_messages(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def publish_order_messages(
+    spark: SparkSession,
+    tables_dir: str,
+    servers: str | None = None,
+    topic: str | None = None,
+    auth: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Publish silver rows as topic messages through a checkpointed stream; return them.
 
-    Without a broker the messages go to a file topic with the Kafka record
-    columns; ``kafka_sink`` is the same writer for a real topic.
+    ``servers``, ``topic`` and ``auth`` name the broker, its topic and the login (see
+    ``sasl_plain_auth``). Without them the messages go to a table shaped like the topic.
     """
     ensure_utc(spark)
-    work = work_dir or new_work_dir(spark, "publish")
-    silver = stored_table_stream(spark, tables_dir, "silver_orders")
-    messages = order_messages(silver).select("order_id", "key", F.col("value").cast("binary").alias("value"))
-    writer = append_table_sink(messages, f"{work}/topic", f"{work}/_checkpoints/publish")
-    _await(drain_available(writer).start())
-    return read_or_empty(spark, f"{work}/topic", PUBLISHED_SCHEMA).select(
-        "order_id", "key", F.col("value").cast("string").alias("value")
-    )
+    messages = order_messages(stored_table_stream(spark, tables_dir, "silver_orders"))
+    return _publish(messages, work_dir or new_work_dir(spark, "publish"), servers, topic, auth)
 
 
-def customer_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the customer dimension as CSV with a header and read it back with its schema."""
-    work = new_work_dir(spark, "customer_csv")
-    customers = read_table(spark, tables_dir, "customer_dim").select(*CUSTOMER_SCHEMA.fieldNames())
-    csv_dimension_sink(customers, f"{work}/customers")
-    return csv_dimension_scan(spark, f"{work}/customers", CUSTOMER_SCHEMA)
+def order_producer_run(
+    spark: SparkSession,
+    tables_dir: str,
+    servers: str | None = None,
+    topic: str | None = None,
+    auth: dict[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Complete each stored order from the customer and product dimensions and publish it.
+
+    One message per order; an order whose customer or product is unknown goes out
+    with nulls. A later call with the same ``work_dir`` publishes only new orders.
+    Broker arguments are those of ``publish_order_messages``.
+    """
+    ensure_utc(spark)
+    position = ("kafka_partition", "kafka_offset")
+    dimensions = [read_table(spark, tables_dir, name) for name in ("customer_dim", "product_dim")]
+    orders = assemble_order_event(stored_table_stream(spark, tables_dir, "order_events"), *dimensions, keep=position)
+    messages = order_messages(orders, keep=position)
+    return _publish(messages, work_dir or new_work_dir(spark, "producer"), servers, topic, auth)
+
+
+def customer_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the customer dimension as CSV with a header, over an earlier export, and read it back with its schema."""
+    path = path or f"{new_work_dir(spark, 'customer_csv')}/customers"
+    csv_dimension_sink(read_table(spark, tables_dir, "customer_dim").select(*CUSTOMER_SCHEMA.fieldNames()), path)
+    return csv_dimension_scan(spark, path, CUSTOMER_SCHEMA)
+
+
+def product_csv_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the product catalog as CSV with a header, over an earlier export, and read it back with its schema."""
+    path = path or f"{new_work_dir(spark, 'product_csv')}/products"
+    csv_dimension_sink(read_table(spark, tables_dir, "product_dim").select(*PRODUCT_SCHEMA.fieldNames()), path)
+    return csv_dimension_scan(spark, path, PRODUCT_SCHEMA)
+
 
+def customer_dim_refresh(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Add the customers that only orders know to the customer CSV at ``path``, in place.
 
-def product_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the product catalog as CSV with a header and read it back with its schema."""
-    work = new_work_dir(spark, "product_csv")
-    products = read_table(spark, tables_dir, "product_dim").select(*PRODUCT_SCHEMA.fieldNames())
-    csv_dimension_sink(products, f"{work}/products")
-    return csv_dimension_scan(spark, f"{work}/products", PRODUCT_SCHEMA)
+    Where there is no CSV yet, the stored customer table is exported first. A
+    failed run leaves the old CSV readable; another run with the same orders
+    changes nothing.
+    """
+    path = path or f"{new_work_dir(spark, 'customer_refresh')}/customers"
+    if not restore_table(spark, path):
+        customer_csv_export(spark, tables_dir, path)
+    customers = csv_dimension_scan(spark, path, CUSTOMER_SCHEMA)
+    csv_dimension_sink(add_missing_customers(customers, read_table(spark, tables_dir, "order_events")), path)
+    return csv_dimension_scan(spark, path, CUSTOMER_SCHEMA)
+
+
+def silver_compact_by_day(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite silver into a few large files per UTC day, in place of an earlier compacted table at ``path``.
+
+    Orders without a time have a partition of their own. Adaptive execution
+    splits a large day and joins small leftovers to files of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. The table that the gold
+    stream reads isn't touched.
+    """
+    ensure_utc(spark)
+    silver = read_table(spark, tables_dir, "silver_orders").select(*ORDER_COLUMNS, F.to_date("timestamp").alias("event_date"))
+    path = path or f"{new_work_dir(spark, 'silver_by_day')}/silver"
+    return rewrite_table(silver.hint("rebalance", "event_date"), path, ("event_date",))
+
+
+def silver_geography_repair(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add orders to silver that it lost because their first copy had no region or province.
+
+    Silver is first brought up to date with bronze. Repaired orders have a
+    partition of their own in it, where a rerun adds only new ones. Returned are
+    all repaired orders and what completed each.
+    """
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "silver_repair")
+    silver_cleanse(spark, tables_dir, work)
+    repaired = repaired_geography(read_table(spark, tables_dir, "order_events"), read_table(spark, tables_dir, "customer_dim"))
+    complete_batch_partition(repaired.select(*ORDER_COLUMNS), f"{work}/silver", STORED_SILVER_SCHEMA, REPAIRED_BATCH, "order_id")
+    return repaired
 
 
 def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

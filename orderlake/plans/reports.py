@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import arrival, baskets, customers, metrics, quality, sales, series, windows
+from orderlake.operators import arrival, baskets, customers, metrics, places, quality, sales, series, windows
 from orderlake.operators.enrich import assemble_order_event, dedup_dimension
 from orderlake.session import ensure_utc, new_work_dir
+from orderlake.sources.replace import rewrite_table
 from orderlake.sources.tables import read_table
 
 
@@ -198,11 +199,15 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold rebuilt from silver in batch.
 
 
-def gold_batch_windows(spark: SparkSession, tables_dir: str, duration: str = "1 minute") -> DataFrame:
-    """Rebuild gold from silver in batch, open windows included, as a whole new batch gold table."""
-    path = f"{new_work_dir(spark, 'gold_batch')}/gold"
-    windows.windowed_sales(_silver(spark, tables_dir), duration).write.parquet(path)
-    return spark.read.parquet(path)
+def gold_batch_windows(spark: SparkSession, tables_dir: str, duration: str = "1 minute", path: str | None = None) -> DataFrame:
+    """Rebuild gold from silver in batch, open windows included, in place of an earlier rebuild at ``path``."""
+    path = path or f"{new_work_dir(spark, 'gold_batch')}/gold"
+    return rewrite_table(windows.windowed_sales(_silver(spark, tables_dir), duration), path)
+
+
+def gold_unified_places(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Gold with each province's spellings merged, as a table of its own; the stored gold table stays as it is."""
+    return rewrite_table(places.unified_places(_gold(spark, tables_dir)), path or f"{new_work_dir(spark, 'gold_places')}/gold")
 
 
 def gold_withheld_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _files(spark: SparkSession, path: str):
@@ -25,11 +25,6 @@ def _files(spark: SparkSession, path: str):
     return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    files, make = _files(spark, path)
-    return files.exists(make(path))
-
-
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     files, make = _files(spark, source)
     if not files.rename(make(source), make(target)):
@@ -64,3 +59,9 @@ def replace_table(spark: SparkSession, path: str, write: Callable[[str], None])
     except Exception:
         _rename(spark, old, path)
         raise
+
+
+def rewrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table in place of the one at ``path`` and read it back."""
+    replace_table(df.sparkSession, path, lambda folder: df.write.partitionBy(*partition_by).parquet(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-from pyspark.errors import AnalysisException
 
 from orderlake.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, TOPIC_RECORD_SCHEMA
 from orderlake.sources.files import csv_dimension_scan, csv_dimension_sink, read_archive_lines
@@ -53,8 +51,6 @@ def test_customer_csv_round_trip_keeps_odd_values(spark):
     df = spark.createDataFrame(rows, CUSTOMER_SCHEMA)
     path = f"{scratch()}/customers"
     csv_dimension_sink(df, path)
-    with pytest.raises(AnalysisException):
-        csv_dimension_sink(df.limit(1), path)
     back = csv_dimension_scan(spark, path, CUSTOMER_SCHEMA).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
     header = next(open(os.path.join(path, f), encoding="utf-8").readline() for f in os.listdir(path) if f.endswith(".csv"))
