@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,13 +26,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlake.llm.textbatch import PieceTokens, row_blocks, text_blocks
+from orderlake.llm.textbatch import PieceTokens, row_blocks, text_blocks, text_buffer
 
 NO_RANK = np.int32(2**31 - 1)
 LONG_WORD = 512
+#: Bytes of text that one step handles.
+STEP_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -69,6 +73,7 @@ class WordBPE:
         merged = np.array([vocab[a + b] for a, b in model["merges"]], np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks, self.merged = keys[order], order.astype(np.int32), merged
+        self.rank_of: dict[int, int] | None = None
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -100,26 +105,50 @@ class WordBPE:
         emit(rows, parts)
 
     def _merge_long(self, parts: np.ndarray) -> np.ndarray:
-        """One long word: the same merges, lowest rank first and leftmost on ties, from a heap."""
+        """One long word: the same merges, lowest rank first and leftmost on ties.
+
+        An entry is a rank and a place in one number: the word's own pairs in a
+        sorted list, those that merges bring in a heap. It is stale if the pair
+        there has another rank by now. Flat arrays keep a word of megabytes small.
+        """
         n = len(parts)
-        ids, after, before = parts.tolist(), [*range(1, n), -1], [-1, *range(n - 1)]
-        first = self.rank(parts[:-1], parts[1:])
-        heap = [(int(r), i, ids[i], ids[i + 1]) for i, r in enumerate(first) if r < NO_RANK]
-        heapq.heapify(heap)
-        while heap:
-            rank, i, a, b = heapq.heappop(heap)
-            j = after[i]
-            if j < 0 or ids[i] != a or ids[j] != b:
+        rules, merged = self._rules(), self.merged.tolist()
+        ids, ranks = array("q", parts.tobytes()), self.rank(parts[:-1], parts[1:])
+        after, before = array("i", range(1, n + 1)), array("i", range(-1, n - 1))
+        at = np.flatnonzero(ranks < NO_RANK)
+        sorted_pairs = array("q", np.sort(ranks[at].astype(np.int64) << 32 | at)[::-1].tobytes())
+        heap: list[int] = []
+        ranks = array("i", np.append(ranks, NO_RANK).astype(np.int32).tobytes())
+        none = int(NO_RANK)
+        push, pop = heapq.heappush, heapq.heappop
+        while heap or sorted_pairs:
+            entry = pop(heap) if heap and not (sorted_pairs and sorted_pairs[-1] < heap[0]) else sorted_pairs.pop()
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            if ranks[i] != rank:
                 continue
-            ids[i], ids[j], after[i] = int(self.merged[rank]), -1, after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] >= 0:
-                    r = int(self.rank(np.int64(ids[k]), np.int64(ids[after[k]])))
-                    if r < NO_RANK:
-                        heapq.heappush(heap, (r, k, ids[k], ids[after[k]]))
-        return np.array([i for i in ids if i >= 0], np.int64)
+            j = after[i]
+            k = after[j]
+            ids[i], ids[j], ranks[j], after[i] = merged[rank], -1, none, k
+            if k < n:
+                before[k] = i
+                ranks[i] = r = rules.get(ids[i] << 32 | ids[k], none)
+                if r < none:
+                    push(heap, r << 32 | i)
+            else:
+                ranks[i] = none
+            h = before[i]
+            if h >= 0:
+                ranks[h] = r = rules.get(ids[h] << 32 | ids[i], none)
+                if r < none:
+                    push(heap, r << 32 | h)
+        left = np.frombuffer(ids, np.int64)
+        return left[left >= 0]
+
+    def _rules(self) -> dict[int, int]:
+        """Rank of every pair, for looking up one at a time."""
+        if self.rank_of is None:
+            self.rank_of = dict(zip(self.keys.tolist(), self.ranks.tolist()))
+        return self.rank_of
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each word (UTF-8, not empty) has, and all ids in a row."""
@@ -193,7 +222,7 @@ def _loaded(spec: str) -> tuple[WordBPE, pa.Array]:
 def encode_column(column: pa.Array, table: PieceTokens) -> pa.Array:
     """Ids of every text of a string column, as a list column."""
     ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-    for _, _, data, offsets in text_blocks(column):
+    for _, _, data, offsets in text_blocks(column, STEP_BYTES):
         space = _SPACE[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[:-1] & ~space[1:]
@@ -244,6 +273,30 @@ def bpe_decode(spark: SparkSession, ids: str | Column, vocabulary: str) -> Colum
     return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR_ITER)(ids)
 
 
+def bpe_round_trip(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every text's token ids (``ids``) and what they decode to (``decoded``), in one pass beside the id column.
+
+    Both leave a task in steps of about a megabyte, so its memory doesn't depend on
+    how many or how long the texts are; only a single longer text makes a larger
+    step. Null and empty texts give no ids and an empty text. Only the two named
+    columns are read.
+    """
+    spec = documents.sparkSession.sparkContext.broadcast(_read(vocabulary))
+    source = documents.select(F.col(id_column), F.col(text_column).alias("_text"))
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PieceTokens(_loaded(spec.value)[0].encode_pieces)
+        for batch in batches:
+            _, offsets = text_buffer(batch.column(1))
+            for first, end in row_blocks(offsets, STEP_BYTES):
+                rows = batch.slice(first, end - first)
+                ids = encode_column(rows.column(1), table)
+                yield pa.record_batch([rows.column(0), ids, decode_column(ids, spec.value)], names=[id_column, "ids", "decoded"])
+
+    return source.mapInArrow(code, T.StructType([source.schema[0], *added]))
+
+
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()

@@ -34,7 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Open sequences of this many tasks meet in one task of the merging pass.
 MERGED_TASKS = 64
 #: Bytes of text that one step encodes, and distinct pieces whose ids a task remembers: both bound its memory.
-STEP_BYTES, KNOWN_PIECES = 1 << 20, 150_000
+STEP_BYTES, KNOWN_PIECES = 1 << 20, 500_000
 
 
 def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import language as lang_model
 from orderlake.llm import linechain
 from orderlake.llm import toxicity as toxic_model
-from orderlake.llm.bpe import bpe_decode, bpe_encode
+from orderlake.llm.bpe import bpe_round_trip
 from orderlake.llm.hamming import nearest_codes, sign_code
 from orderlake.llm.ngrams import labelled_sample
 from orderlake.llm.packing import pack_sequences
@@ -51,13 +51,12 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from these."""
-    path = vocabulary("word_bpe_49k.json", tokenizer_dir)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe_encode(spark, "text", path).alias("ids"))
-    return encoded.select(
+    coded = bpe_round_trip(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json", tokenizer_dir))
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe_decode(spark, "ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
