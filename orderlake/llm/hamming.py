@@ -33,9 +33,15 @@ _STEP = 64
 
 
 def sign_code(vector: str | Column) -> Column:
-    """64-bit code of a vector: bit i is set where value i is positive; null for a null vector."""
+    """64-bit code of a vector: bit i is set where value i is positive; null for a null vector.
+
+    In a longer vector, values 64 places apart are added up first, so all of them count.
+    """
     vector = F.col(vector) if isinstance(vector, str) else vector
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0)))
+    places = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.filter(vector, lambda _, j: F.pmod(j, F.lit(64)) == i))
+    sums = F.transform(places, lambda own: F.aggregate(own, F.lit(0.0), lambda a, x: a + x))
+    folded = F.when(F.size(vector) > 64, sums).otherwise(vector.cast("array<double>"))
+    bits = F.transform(folded, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0)))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
 

@@ -8,8 +8,13 @@ were seen, so they get nearly the same vector.
 
 Labels hold for whole documents, though a few words decide them. Training
 therefore alternates: windows that are most toxic under the present model
-stand for the toxic documents, all windows for the clean ones. A document's
-score is that of its most toxic window, whatever its length.
+stand for the toxic documents, all windows for the clean ones.
+
+A document's score is the mean of its most toxic windows, one in every
+``ONE_IN`` (at least one). A single maximum would grow with the number of
+windows, so that any book would be toxic in the end. So a text of some hundred
+words is judged by its worst phrase, and a long one by whether such phrases
+recur throughout it.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from orderlake.llm.textbatch import text_blocks, text_buffer
 SIZES = (4, 6, 8)
 BUCKETS = 1 << 18
 WINDOW = 2
+ONE_IN = 100
 
 
 @dataclass
@@ -59,6 +65,20 @@ def _window_logits(words: Words, weight: np.ndarray) -> tuple[np.ndarray, np.nda
     return run_sums(total, bounds) / np.maximum(run_sums(count, bounds), 1), before
 
 
+def _worst(logits: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean of the highest windows of every text that has any, and which windows these are."""
+    windows = np.diff(before)
+    windows = windows[windows > 0]
+    text = np.repeat(np.arange(len(windows)), windows)
+    order = np.lexsort((-logits, text))
+    place = np.arange(len(logits)) - np.repeat(np.cumsum(windows) - windows, windows)
+    counted = -(-windows // ONE_IN)
+    top = order[place < np.repeat(counted, windows)]
+    chosen = np.zeros(len(logits), bool)
+    chosen[top] = True
+    return np.bincount(text[top], logits[top], len(windows)) / counted, chosen
+
+
 def score_column(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Probability of the toxic class for every text; texts without a word get the bias alone."""
     logits = np.full(len(column), -np.inf)
@@ -67,7 +87,7 @@ def score_column(column: pa.Array, model: ToxicityModel) -> np.ndarray:
             found, before = _window_logits(words, model.weight)
             has = np.flatnonzero(np.diff(before))
             if len(has):
-                logits[first + lo + has] = np.maximum.reduceat(found, before[has])
+                logits[first + lo + has] = _worst(found, before)[0]
     return 1 / (1 + np.exp(-np.clip(np.where(np.isfinite(logits), logits, 0) + model.bias, -30, 30)))
 
 
@@ -115,8 +135,7 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 8, rounds: int =
                 value -= rate * slope / np.sqrt(square)
         logit = np.bincount(owner, (embedding @ (softmax[:, 1] - softmax[:, 0]))[gram] * share, windows)
         top = np.full(len(labels), -np.inf)
-        top[has] = np.maximum.reduceat(logit, before[has])
-        chosen = logit >= top[text_of] - 1e-9
+        top[has], chosen = _worst(logit, before)
     weight = np.zeros(BUCKETS, np.float32)
     weight[used] = embedding @ (softmax[:, 1] - softmax[:, 0])
     return ToxicityModel(weight, -_parting(np.where(np.isfinite(top), top, 0), labels))

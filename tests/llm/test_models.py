@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from orderlake.llm import queries
 from orderlake.llm.language import languages, train
 from orderlake.llm.ngrams import labelled_sample
+from orderlake.llm.toxicity import score_column
 
 
 def test_languages_of_held_out_documents(spark, small_tables):
@@ -50,3 +54,18 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     toxic, clean = ([r for r in rows if r.toxic == t] for t in (1, 0))
     assert sum(r.predicted for r in toxic) >= 0.9 * len(toxic)
     assert sum(r.predicted for r in clean) <= 0.04 * len(clean)
+    texts = dict(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", F.coalesce("text", F.lit(""))).collect())
+    long = sorted(clean, key=lambda r: len(texts[r.doc_id]))[-len(clean) // 4 :]
+    assert sum(r.predicted for r in long) <= max(2, 2 * len(long) * sum(r.predicted for r in clean) / len(clean))
+
+
+def test_length_alone_makes_no_text_toxic(spark, data_root):
+    """Clean documents joined to books of twenty, under a model that hasn't seen them."""
+    tables = f"{data_root}/sf0.1"
+    documents, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    model = queries.fit_toxicity(documents, labels, queries.fold("doc_id", 5) != 0)
+    held = documents.join(labels, "doc_id").filter((queries.fold("doc_id", 5) == 0) & F.col("text").isNotNull())
+    clean, toxic = ([r.text for r in held.filter(F.col("toxic") == t).orderBy("doc_id").collect()] for t in (0, 1))
+    books = [" ".join(clean[i : i + 20]) for i in range(0, len(clean) - 19, 20)]
+    assert (score_column(pa.array(books), model) >= 0.5).mean() < 0.1
+    assert score_column(pa.array([" ".join(toxic[:20])]), model)[0] >= 0.5
