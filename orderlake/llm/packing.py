@@ -16,6 +16,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,12 +80,13 @@ def _encoder(spec: str) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]
     marks = [s.encode() for s in special]
 
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            coder.encode(p.decode(), allowed_special="all") if any(m in p for m in marks) else coder.encode_ordinary(p.decode())
-            for p in pieces
-        ]
+        together = b"\n".join(pieces)
+        if any(m in together for m in marks):  # seldom, so not asked for every piece
+            ids = [coder.encode(p.decode(), allowed_special="all") for p in pieces]
+        else:
+            ids = [coder.encode_ordinary(p.decode()) for p in pieces]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return counts, np.fromiter((i for own in ids for i in own), np.int32, int(counts.sum()))
+        return counts, np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
 
     return encode
 

@@ -8,6 +8,7 @@ byte limit; only a single longer text exceeds it, in a block of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ class PieceTokens:
         distinct = pieces.dictionary.to_pylist()
         if len(self.rows) + len(distinct) > self.limit:
             self._clear()
-        rows = np.fromiter((self.rows.get(p, -1) for p in distinct), np.int64, len(distinct))
+        rows = np.fromiter(map(self.rows.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(rows < 0)
         if len(new):
             added = [distinct[i] for i in new]
