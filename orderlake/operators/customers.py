@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.ordered import count_below
+from orderlake.operators.ordered import count_below, latest_mark, with_previous
 from orderlake.schemas import ARRIVAL_ORDER, CUSTOMER_SCHEMA
 from orderlake.session import shared_dir
 
@@ -75,3 +75,24 @@ def retention_cohorts(silver: DataFrame) -> DataFrame:
     return counts.join(sizes, F.col("cohort_date") == F.col("_cohort")).select(
         "cohort_date", "days_since", "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention")
     )
+
+
+def shopping_sessions(silver: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Orders that a customer places in one visit: with at most ``pause_minutes`` from one to the next.
+
+    Orders are compared with the one before in sorted runs, so a customer with
+    very many orders is spread over tasks.
+    """
+    columns = ["customer_id", "timestamp", "order_id", "product_id", "total_amount", "quantity"]
+    orders = silver.filter("customer_id is not null and timestamp is not null").select(*columns)
+    paired = with_previous(orders, ["customer_id"], ["timestamp", "order_id"], ["timestamp"])
+    pause = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    begins = ~F.col("has_prev") | (pause > pause_minutes * 60_000_000)
+    visits = latest_mark(paired, ["customer_id", "timestamp", "order_id"], begins, "timestamp", "session_start")
+    return visits.groupBy("customer_id", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("total_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_items"),
+    )

@@ -137,6 +137,25 @@ def count_below(df: DataFrame, value: str, partitions: int | None = None) -> Dat
     return joined.select(value, (F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))).alias("below"))
 
 
+def latest_mark(df: DataFrame, order: Sequence[str], mark: Column, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the nearest row up to this one, in the whole ``order``, where ``mark`` holds.
+
+    ``order`` must make rows distinct. Marks of the first row of every key, with the
+    key leading the order, keep keys apart.
+    """
+    marked = df.withColumn("_marked", F.when(mark, F.col(value)))
+    ranged = _runs(marked, order, partitions)
+    rows = [F.col(c).asc_nulls_first() for c in order]
+    so_far = Window.partitionBy(_RUN).orderBy(*rows).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.last("_marked", ignorenulls=True).over(so_far))
+    place = F.when(F.col("_marked").isNotNull(), F.struct(*order, "_marked"))
+    ends = ranged.groupBy(F.col(_RUN).alias("_carry_run")).agg(F.max(place)["_marked"].alias("_end"))
+    earlier = Window.orderBy("_carry_run").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_carry_run", F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
+    joined = local.join(F.broadcast(carried), F.col(_RUN) == F.col("_carry_run"))
+    return joined.select(*df.columns, F.coalesce("_local", "_carry").alias(out))
+
+
 def top_k_per_group(
     df: DataFrame,
     groups: Sequence[str],

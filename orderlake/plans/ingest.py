@@ -22,20 +22,24 @@ from orderlake.operators.cleanse import (
     require_geography,
     silver_rejects,
 )
+from orderlake.operators.corrections import cancellation_reversals, missing_records
 from orderlake.operators.customers import add_missing_customers
 from orderlake.operators.enrich import assemble_order_event
+from orderlake.operators.joins import salted_join
 from orderlake.operators.quality import payload_problem
+from orderlake.operators.star import date_key, keyed_dimension, with_key
 from orderlake.schemas import (
     BRONZE_SCHEMA,
     CUSTOMER_SCHEMA,
     GOLD_SCHEMA,
     ORDER_COLUMNS,
+    ORDER_SCHEMA,
     POSITION_COLUMNS,
     PRODUCT_SCHEMA,
     RAW_BRONZE_SCHEMA,
     SILVER_SCHEMA,
 )
-from orderlake.session import ensure_utc, new_work_dir
+from orderlake.session import ensure_utc, new_work_dir, shared_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
 from orderlake.sources.replace import restore_table, rewrite_table
 from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream, table_pattern
@@ -237,6 +241,63 @@ def _publish(
     return read_or_empty(spark, f"{work}/topic", messages.schema).withColumn("value", F.col("value").cast("string"))
 
 
+def bronze_gap_backfill(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the archived orders that bronze lacks to it and return them.
+
+    With a ``work_dir``, what earlier calls appended there counts as bronze too, so
+    a rerun appends nothing. The stored bronze table isn't rewritten.
+    """
+    ensure_utc(spark)
+    shared_dir(spark)  # names the checkpoint folder
+    path = f"{work_dir or new_work_dir(spark, 'bronze_gaps')}/bronze_backfill"
+    added = read_or_empty(spark, path, ORDER_SCHEMA)
+    bronze = read_table(spark, tables_dir, "order_events").select(*ORDER_COLUMNS).unionByName(added)
+    missing = missing_records(_archive_bronze(read_table(spark, tables_dir, "order_archive")), bronze).checkpoint()
+    missing.write.mode("append").parquet(path)
+    return missing
+
+
+def gold_cancellation_reversals(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write a reversal for every order that gold counts though it was cancelled or returned; gold stays as it is.
+
+    The table at ``path`` is brought up to date as a whole, so an order that has been
+    delivered since loses its entry, and none is ever there twice.
+    """
+    ensure_utc(spark)
+    entries = cancellation_reversals(read_table(spark, tables_dir, "order_events"))
+    return rewrite_table(entries, path or f"{new_work_dir(spark, 'reversals')}/reversals")
+
+
+def warehouse_star_schema(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load silver into a fact table with customer, product, place and date dimensions; return the facts with their ids.
+
+    Orders whose customer or product no dimension table knows get a row there with
+    nothing but the id.
+    """
+    ensure_utc(spark)
+    work = work_dir or new_work_dir(spark, "star")
+    facts = read_table(spark, tables_dir, "silver_orders").withColumn("date_key", date_key("timestamp"))
+    customers = read_table(spark, tables_dir, "customer_dim")
+    products = read_table(spark, tables_dir, "product_dim")
+    dimensions = {
+        "customer": (("customer_id",), customers),
+        "product": (("product_id",), products),
+        "place": (("region", "city_province"), None),
+    }
+    for name, (ids, known) in dimensions.items():
+        dimension = rewrite_table(keyed_dimension(facts, ids, f"{name}_key", known), f"{work}/{name}")
+        facts = with_key(facts, dimension, ids, f"{name}_key")
+    dates = facts.filter("date_key is not null").select("date_key", F.to_date("timestamp").alias("date")).distinct()
+    rewrite_table(dates, f"{work}/date")
+    keys = ("date_key", "customer_key", "product_key", "place_key")
+    facts = rewrite_table(facts.select("order_id", *keys, "quantity", "total_amount"), f"{work}/orders")
+    for name, (ids, _) in dimensions.items():
+        row = spark.read.parquet(f"{work}/{name}").select(F.col(f"{name}_key").alias("_key"), *ids)
+        facts = salted_join(facts, row, [(f"{name}_key", "_key")], "left").drop("_key")
+    named = ("date_key", "customer_key", "customer_id", "product_key", "product_id", "place_key", "region", "city_province")
+    return facts.select("order_id", *named, "quantity", "total_amount")
+
+
 def publish_order_messages(
     spark: SparkSession,
     tables_dir: str,

@@ -7,9 +7,12 @@ it needs and returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators import arrival, baskets, customers, metrics, places, quality, sales, series, windows
+from orderlake.operators import arrival, baskets, corrections, customers, metrics, places, profile, quality, sales, series, windows
 from orderlake.operators.enrich import assemble_order_event, dedup_dimension
+from orderlake.functions.codec import flatten_order, parse_order_json
+from orderlake.schemas import POSITION_COLUMNS
 from orderlake.session import ensure_utc, new_work_dir
 from orderlake.sources.replace import rewrite_table
 from orderlake.sources.tables import read_table
@@ -370,3 +373,21 @@ def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFram
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each product the five others that most of its customers also bought, for recommendations."""
     return baskets.bought_together(_silver(spark, tables_dir))
+
+
+def customer_shopping_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Baskets: the orders that each customer placed in one visit."""
+    return customers.shopping_sessions(_silver(spark, tables_dir), pause_minutes)
+
+
+def bronze_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank, distinct and most frequent values of every bronze column."""
+    return profile.column_profile(_bronze(spark, tables_dir))
+
+
+def order_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each day's topic records: malformed, lost on the way, waiting, or in gold."""
+    places = zip(("partition", "offset", "timestamp"), POSITION_COLUMNS)
+    order = parse_order_json(F.col("value").cast("string")).alias("order")
+    parsed = _table(spark, tables_dir, "order_messages").select(order, *[F.col(a).alias(b) for a, b in places])
+    return corrections.order_funnel(flatten_order(parsed, "order", keep=(*POSITION_COLUMNS, F.col("order").isNull().alias("malformed"))))
