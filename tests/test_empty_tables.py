@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlake.__main__ import available_jobs
-from orderlake.schemas import TABLE_SCHEMAS
+from orderlake.schemas import BRONZE_SCHEMA, TABLE_SCHEMAS
 from tests.helpers import scratch
 
 JOBS = available_jobs()
@@ -30,4 +30,5 @@ def empty_tables(spark):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_runs_on_empty_tables(spark, empty_tables, name):
     rows = JOBS[name](spark, empty_tables).collect()
-    assert len(rows) == (1 if name in ONE_ROW_EVEN_WHEN_EMPTY else 0)
+    per_column = len(BRONZE_SCHEMA) if name == "bronze_column_profile" else 0
+    assert len(rows) == (1 if name in ONE_ROW_EVEN_WHEN_EMPTY else per_column)
