@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import salted_join
+from orderlake.operators.joins import hot_key_lists, salted_join
 from orderlake.schemas import ORDER_COLUMNS
 
 
@@ -29,20 +29,20 @@ def dedup_dimension(dim: DataFrame, key: str) -> DataFrame:
     return dim.groupBy(key).agg(best).select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def lookup(orders: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
+def lookup(orders: DataFrame, dim: DataFrame, key: str, dim_key: str, hot: DataFrame | None = None) -> DataFrame:
     """Left join of orders to a dimension with one row per key.
 
     Batch orders go through ``salted_join``, so a customer or product with a
     large share of the orders is spread over many tasks. A streaming order
     side is joined directly (stream-static join): its key counts are unknown
-    until the stream has run.
+    until the stream has run. ``hot`` passes the orders' hot keys where they are known.
     """
     if orders.isStreaming:
         return orders.join(dim, orders[key] == dim[dim_key], "left")
-    return salted_join(orders, dim, [(key, dim_key)], "left")
+    return salted_join(orders, dim, [(key, dim_key)], "left", hot=hot)
 
 
-def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_customer(orders: DataFrame, customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Replace region, province and coordinates with the customer's, by ``customer_id``.
 
     Only the looked-up columns are deduplicated and shuffled; the four values
@@ -56,7 +56,7 @@ def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("latitude").alias("_c_lat"),
         F.col("longitude").alias("_c_lon"),
     )
-    joined = lookup(orders, dim, "customer_id", "_cust_id")
+    joined = lookup(orders, dim, "customer_id", "_cust_id", hot)
     return (
         joined.withColumn("region", F.col("_c_region"))
         .withColumn("city_province", F.col("_c_province"))
@@ -66,7 +66,7 @@ def enrich_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def enrich_product(orders: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_product(orders: DataFrame, products: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Replace category and price with the product's, by ``product_id``; price becomes double."""
     used = products.select("product_id", "category", "price")
     dim = dedup_dimension(used, "product_id").select(
@@ -74,7 +74,7 @@ def enrich_product(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.col("category").alias("_p_category"),
         F.col("price").cast("double").alias("_p_price"),
     )
-    joined = lookup(orders, dim, "product_id", "_prod_id")
+    joined = lookup(orders, dim, "product_id", "_prod_id", hot)
     return (
         joined.withColumn("category", F.col("_p_category"))
         .withColumn("price", F.col("_p_price"))
@@ -94,6 +94,7 @@ def assemble_order_event(
     status; the customer supplies geography, the product category and price;
     ``total_amount`` is price x quantity. Columns in ``keep`` follow the 14.
     """
-    enriched = enrich_product(enrich_customer(facts, customers), products)
+    hot = [None, None] if facts.isStreaming else hot_key_lists(facts, ["customer_id", "product_id"])
+    enriched = enrich_product(enrich_customer(facts, customers, hot[0]), products, hot[1])
     enriched = enriched.withColumn("total_amount", F.col("price") * F.col("quantity"))
     return enriched.select(*ORDER_COLUMNS, *keep)

@@ -39,6 +39,20 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.001, null_safe: bo
     return hot.select("_hot_key", F.lit(True).alias("_is_hot"))
 
 
+def hot_key_lists(facts: DataFrame, keys: Sequence[str], hot_share: float = 0.001) -> list[DataFrame]:
+    """The hot keys of several columns, for joins one after another that would each count again.
+
+    Frequencies come from a sketch of fixed size, so nothing is shuffled by key.
+    It may take a key just below ``hot_share`` for a hot one, which changes no result.
+    """
+    most = int(1 / hot_share)
+    sketches = [F.expr(f"approx_top_k(`{key}`, {most}, {10 * most})").alias(f"_top{i}") for i, key in enumerate(keys)]
+    counted = facts.agg(F.count(F.lit(1)).alias("_rows"), *sketches)
+    lists = [counted.select("_rows", F.explode(f"_top{i}").alias("_top")) for i in range(len(keys))]
+    hot = (F.col("_top.count") > F.col("_rows") * F.lit(hot_share)) & F.col("_top.item").isNotNull()
+    return [found.filter(hot).select(F.col("_top.item").alias("_hot_key"), F.lit(True).alias("_is_hot")) for found in lists]
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.codec import fitting_value, is_json_object, json_fields, json_type, parse_order_json
 from orderlake.functions.timeparts import seconds_between
-from orderlake.operators.joins import hot_keys, salted_join
+from orderlake.operators.joins import hot_key_lists, hot_keys, salted_join
 from orderlake.operators.ordered import with_previous
 from orderlake.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
@@ -46,8 +46,9 @@ def orders_missing_dimension(bronze: DataFrame, customers: DataFrame, products:
     """Rows whose non-null customer or product id has no dimension row."""
     cust = _key_flags(customers, "customer_id", "_has_c")
     prod = _key_flags(products, "product_id", "_has_p")
-    with_customer = salted_join(bronze, cust, [("customer_id", "__has_c_key")], "left")
-    joined = salted_join(with_customer, prod, [("product_id", "__has_p_key")], "left")
+    hot_customers, hot_products = hot_key_lists(bronze, ["customer_id", "product_id"])
+    with_customer = salted_join(bronze, cust, [("customer_id", "__has_c_key")], "left", hot=hot_customers)
+    joined = salted_join(with_customer, prod, [("product_id", "__has_p_key")], "left", hot=hot_products)
     missing_c = F.col("customer_id").isNotNull() & F.col("_has_c").isNull()
     missing_p = F.col("product_id").isNotNull() & F.col("_has_p").isNull()
     return joined.filter(missing_c | missing_p).select(

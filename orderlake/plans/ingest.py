@@ -9,11 +9,14 @@ earlier run resumes from its checkpoint there and adds only what is new.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.codec import flatten_order, parse_order_json
+from orderlake.operators.accounts import customer_in_text, unnamed_archive, unnamed_orders
 from orderlake.operators.cleanse import (
     cleanse_fields,
     dedup_orders,
@@ -42,7 +45,7 @@ from orderlake.schemas import (
 from orderlake.session import ensure_utc, new_work_dir, shared_dir
 from orderlake.sources.files import append_table_sink, csv_dimension_scan, csv_dimension_sink
 from orderlake.sources.replace import restore_table, rewrite_table
-from orderlake.sources.tables import read_or_empty, read_table, stored_table_stream, table_pattern
+from orderlake.sources.tables import read_or_empty, read_table, stored, stored_table_stream, table_path, table_pattern
 from orderlake.sources.topic import kafka_sink, kafka_source, order_messages, topic_files_source
 from orderlake.streaming.batches import BATCH_COLUMN, complete_batch_partition, write_batch_partition
 from orderlake.streaming.jobs import (
@@ -396,6 +399,43 @@ def silver_geography_repair(spark: SparkSession, tables_dir: str, work_dir: str
     return repaired
 
 
+def erase_customers(spark: SparkSession, requests: DataFrame, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Remove the customers in ``requests`` (``customer_id``) from the dimension, bronze, silver and the archive.
+
+    Their orders stay without a customer, so sales, items and order counts don't
+    change; gold holds no customers. The cleaned tables go to ``target_dir``. Name
+    ``tables_dir`` there to replace the tables in place, and then delete the old versions
+    that stay beside them (``<table>.before-<time>``), which still hold the customers.
+    A repeated run changes nothing more.
+
+    Returns, per table, how many of its rows named such a customer before and do so afterwards.
+    """
+    ensure_utc(spark)
+    target = target_dir or new_work_dir(spark, "erasure")
+    requests = stored(requests.select("customer_id").filter("customer_id is not null").distinct(), "requests")
+    steps = {
+        "customer_dim": lambda rows: rows.join(requests, "customer_id", "left_anti").select(*rows.columns),
+        "order_events": lambda rows: unnamed_orders(rows, requests),
+        "silver_orders": lambda rows: unnamed_orders(rows, requests),
+        "order_archive": lambda rows: unnamed_archive(rows, requests),
+    }
+    counts = []
+    for name, erase in steps.items():
+        before = read_table(spark, tables_dir, name)
+        named = _naming(before, requests).select(F.lit(name).alias("table_name"), F.col("rows").alias("rows_before"))
+        named = stored(named, "erasure_count")  # counted before the table is replaced
+        after = _naming(rewrite_table(erase(before), table_path(target, name)), requests)
+        counts.append(named.withColumn("rows_after", after.scalar()))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _naming(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Count the rows that name a customer of ``requests``; archived lines are searched as text."""
+    if "line" in rows.columns:
+        rows = rows.select(customer_in_text("line").alias("customer_id"))
+    return rows.select("customer_id").join(requests, "customer_id", "left_semi").select(F.count(F.lit(1)).alias("rows"))
+
+
 def silver_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every bronze row that silver drops, with its reason, beside silver; return them."""
     ensure_utc(spark)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import arrival, baskets, corrections, customers, metrics, places, profile, quality, sales, series, windows
+from orderlake.operators import accounts, alerts, arrival, baskets, corrections, customers, metrics, places, profile, quality, sales, series, windows
 from orderlake.operators.enrich import assemble_order_event, dedup_dimension
 from orderlake.functions.codec import flatten_order, parse_order_json
 from orderlake.schemas import POSITION_COLUMNS
@@ -391,3 +391,13 @@ def order_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = parse_order_json(F.col("value").cast("string")).alias("order")
     parsed = _table(spark, tables_dir, "order_messages").select(order, *[F.col(a).alias(b) for a, b in places])
     return corrections.order_funnel(flatten_order(parsed, "order", keep=(*POSITION_COLUMNS, F.col("order").isNull().alias("malformed"))))
+
+
+def customer_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts of one person, linked by a shared email or phone, so that figures can count people."""
+    return accounts.account_groups(_table(spark, tables_dir, "customer_dim"))
+
+
+def sales_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places and times with unusually high, unusually low or no sales, for the dashboard's users."""
+    return alerts.sales_alerts(_gold(spark, tables_dir))

@@ -38,3 +38,13 @@ def test_plan_has_no_pairwise_join_or_row_python(spark, tiny_tables, name):
 def test_scans_read_only_the_columns_a_report_needs(spark, tiny_tables):
     plan = _plan(reports.revenue_by_category(spark, tiny_tables))
     assert "ReadSchema: struct<category:string,quantity:int,total_amount:double>" in plan
+
+
+def test_enrichment_reads_each_dimension_once(spark, tiny_tables):
+    df = reports.enrich_order_events(spark, tiny_tables)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    read = {name: sum(f"{name}.parquet" in line for line in scans) for name in ("customer_dim", "product_dim", "order_events")}
+    assert read["customer_dim"] == read["product_dim"] == 1
+    assert read["order_events"] <= 3
