@@ -24,14 +24,14 @@ from orderlake.llm.quality import clean_lines
 from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.store import stored
-from orderlake.llm.urls import ALLOW, BLOCK, judge_urls, site_rule
+from orderlake.llm.urls import ALLOW, BLOCK, content_rules, judge_urls, listed_sites, read_site_rules
 from orderlake.llm.whitening import whiten
 from orderlake.sources.tables import read_table
 
 #: Texts a label that the classifiers are fitted on at most, and the bytes of the longest; longer texts give pieces.
 SAMPLE_ROWS, SAMPLE_BYTES = 800, 20_000
 
-SITES = [site_rule(BLOCK, "net/"), site_rule(ALLOW, "example.net/en/"), site_rule(BLOCK, "example.com/de/"), site_rule(ALLOW, "org/fr/")]
+SITES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
@@ -110,9 +110,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on the address of every page."""
-    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), SITES).drop("url")
+def page_verdicts(spark: SparkSession, tables_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Verdict on the address of every page; ``rules_path`` names a CSV file of site rules to use instead of the built-in ones."""
+    sites = read_site_rules(spark, rules_path) if rules_path else listed_sites(spark, SITES)
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, sites.unionByName(content_rules(spark))).drop("url")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

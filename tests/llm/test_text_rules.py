@@ -7,7 +7,7 @@ from collections import Counter
 
 from orderlake.llm.licenses import full_texts, scan_licenses
 from orderlake.llm.quality import clean_lines
-from orderlake.llm.urls import ALLOW, BLOCK, CONTENT_RULES, HOST_WORDS, judge_urls, site_rule
+from orderlake.llm.urls import ALLOW, BLOCK, HOST_WORDS, content_rules, host_rule, judge_urls, listed_sites, read_site_rules
 
 PROSE = " ".join(f"word{i} follows" for i in range(40)) + "."
 
@@ -34,7 +34,7 @@ def test_measures_and_verdicts(spark):
 
 
 def test_url_rules(spark):
-    sites = [site_rule(BLOCK, "net/"), site_rule(ALLOW, "example.net/en/"), site_rule(BLOCK, "example.com/de/")]
+    sites = listed_sites(spark, {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK})
     cases = {
         "https://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", ALLOW),
         "http://example.net/EN/1": ("example.net", "/EN/1", "net/", BLOCK),
@@ -46,7 +46,7 @@ def test_url_rules(spark):
         None: ("", "", None, ALLOW),
     }
     rows = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
-    got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(rows, sites).collect()}
+    got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(rows, sites.unionByName(content_rules(spark))).collect()}
     assert got == cases
 
 
@@ -57,15 +57,36 @@ def test_looked_up_rules_equal_all_rules(spark):
         others = {re.sub(r".\?$", end, o) if o.endswith("?") else o.replace("x+", x) for o in others.split("|") for x in ("x", "xxxx") for end in ("", "s")}
         for one, two in [(word, o) for o in others] + [(o, word) for o in others] + [(word, f"{o}z") for o in others]:
             hosts |= {f"{before}{one}{mark}{two}.example.org" for mark in ("", "-", "_", ".", "--") for before in ("", "a-", "a")}
-    site = site_rule(ALLOW, "xxx.example.net/axx/")
-    cases = {f"http://{h}/a/casinowin": any(re.search(r.pattern, f"{h}/a/casinowin") for r in CONTENT_RULES) for h in hosts}
+    site = "xxx.example.net/axx/"
+    patterns = [host_rule(word, others)[0] for word, others in HOST_WORDS.items()]
+    cases = {f"http://{h}/a/casinowin": any(re.search(p, f"{h}/a/casinowin") for p in patterns) for h in hosts}
     assert cases["http://freebets.example.org/a/casinowin"] and not cases["http://mycasinowin.org/a/casinowin"]
     rows = spark.createDataFrame([(u,) for u in [*cases, "http://xxx.example.net/axx/1"]], "url string")
-    got = {r.url: (r.rule, r.verdict) for r in judge_urls(rows, [site]).collect()}
-    assert got.pop("http://xxx.example.net/axx/1") == (site.name, ALLOW)
+    got = {r.url: (r.rule, r.verdict) for r in judge_urls(rows, listed_sites(spark, {site: ALLOW}).unionByName(content_rules(spark))).collect()}
+    assert got.pop("http://xxx.example.net/axx/1") == (site, ALLOW)
     assert got == {u: (None, BLOCK if blocked else ALLOW) for u, blocked in cases.items()}
 
 
+def test_a_hundred_thousand_rules_from_a_file(spark, tmp_path):
+    # Made-up sites, some with signs that mean something in patterns, one without any token.
+    sites = [f"site{i}.example.com/{'a+b/' if i % 3 else ''}" for i in range(100_000)] + ["example.com/", "q.example.com/\\E(", "é/"]
+    (tmp_path / "rules.csv").write_text("".join(f"{ALLOW if s == 'example.com/' else BLOCK},{s}\n" for s in sites))
+    cases = {
+        "http://w.site99999.example.com/x": "site99999.example.com/",
+        "http://site4.example.com/a+b/c": "site4.example.com/a+b/",
+        "http://site4.example.com/aab/c": "example.com/",
+        "http://q.example.com/\\E(1": "q.example.com/\\E(",
+        "http://é/1": "é/",
+        "http://other.org/": None,
+    }
+    rows = spark.createDataFrame([(u,) for u in cases] * 30 + [(None,)] * 200, "url string")
+    judged = judge_urls(rows, read_site_rules(spark, str(tmp_path / "rules.csv")))
+    assert "site99999" not in judged._jdf.queryExecution().toString()
+    got = judged.collect()
+    assert len(got) == 380 and {(r.url, r.rule) for r in got} == set(cases.items()) | {(None, None)}
+    assert {r.rule for r in got if r.verdict == BLOCK} == set(cases.values()) - {None, "example.com/"}
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
