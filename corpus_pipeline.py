@@ -14,9 +14,8 @@ from orderlake.llm.packing import pack_sequences
 from orderlake.llm.queries import fit_language, fit_toxicity, vocabulary
 from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import near_groups, simhash
-from orderlake.llm.store import stored
 from orderlake.llm.toxicity import toxicity
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, stored
 
 #: A document whose main language has a smaller share of its words is rejected as having none.
 LEAST_SHARE = 0.3

@@ -23,10 +23,9 @@ from orderlake.llm.prefixes import WIDTH, prefix_nodes, turn_paths
 from orderlake.llm.quality import clean_lines
 from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import simhash_groups
-from orderlake.llm.store import stored
 from orderlake.llm.urls import ALLOW, BLOCK, content_rules, judge_urls, listed_sites, read_site_rules
 from orderlake.llm.whitening import whiten
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, stored
 
 #: Texts a label that the classifiers are fitted on at most, and the bytes of the longest; longer texts give pieces.
 SAMPLE_ROWS, SAMPLE_BYTES = 800, 20_000
