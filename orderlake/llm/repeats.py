@@ -20,7 +20,8 @@ split so that equal strings always meet in one task:
 
 A passage that a large share of all documents holds arrives once a block. If
 its anchor is in very many blocks, its strings are sent one by one, each to
-the task of its own hash, so the texts around such a passage don't meet.
+the task of its own hash, so the texts around such a passage don't meet. A task
+that sends them decides between its own blocks first, so a string arrives at most once a task.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.sources.tables import stored
 from orderlake.llm.textbatch import ranges, row_blocks, text_buffer, whole_groups
+from orderlake.sources.tables import stored
 
 GRAM = 48
 #: Bytes of text in a block of documents; a longer document is a block of its own.
@@ -46,6 +47,8 @@ SCAN = (1 << 20) - 4096
 SHALLOW = 3
 #: Strings or records that one step sorts at most, unless one anchor has more.
 SORTED = 200_000
+#: Blocks whose anchors one step compares at most, if every block had all its anchors there.
+ANSWERED = 200
 #: An anchor in more blocks than this is split by whole strings.
 CROWDED = 20_000
 
@@ -288,7 +291,30 @@ def _keys(parts: pa.Scalar) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(k.as_buffer(), np.uint64) for k in held or [])])
 
 
+_PLACE = ("key", "block", "row", "document", "start")
+
+
+def _earliest(places: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Split single strings into the earliest place of each and the later ones; unequal strings with one hash stay."""
+    order = np.lexsort([places[n] for n in ("row", "block", "start", "document", "key")])
+    places = {n: x[order] for n, x in places.items()}
+    first = np.ones(len(order), bool)
+    first[1:] = places["key"][1:] != places["key"][:-1]
+    leader = np.flatnonzero(first)[np.cumsum(first) - 1]
+    later = ~first & (places["string"] == places["string"][leader]).all(axis=1)
+    return {n: x[~later] for n, x in places.items()}, {n: x[later] for n, x in places.items()}
+
+
+def _single_records(places: dict[str, np.ndarray], decided: bool) -> pa.RecordBatch:
+    size = len(places["key"])
+    if decided:  # any task may pass these on
+        places = places | {"key": _mix(places["start"].astype(np.uint64), places["key"])}
+    columns = {n: pa.array(places[n].view(np.int64)) for n in _PLACE} | {"count": pa.array(np.ones(size, np.int64))}
+    return pa.record_batch(columns | {"strings": pa.array([None] * size if decided else [x.tobytes() for x in places["string"]], pa.binary())})
+
+
 def _send_records(batches: Iterator[pa.RecordBatch], name: str, text: str, length: int) -> Iterator[pa.RecordBatch]:
+    singles: dict[str, np.ndarray] = {}  # the earliest places so far of strings that are sent one by one
     for batch in batches:
         for block, documents, shared, many in zip(*(batch.column(c) for c in ("block", "documents", "shared", "many"))):
             held = _unpacked(documents)
@@ -332,10 +358,21 @@ def _send_records(batches: Iterator[pa.RecordBatch], name: str, text: str, lengt
                 own_key = np.zeros(len(single), np.uint64)
                 for column in [*range(0, length - 7, 8), length - 8]:
                     own_key = _mix(own_key, word[single + column])
-                strings = [bytes(view[s : s + length]) for s in single]
-                add(own_key, np.repeat(row[at], count[at]), single, np.ones(len(single), np.int64), strings)
+                own_row = np.repeat(row[at], count[at])
+                windows = np.lib.stride_tricks.sliding_window_view(data, length)
+                for low in range(0, len(single), SORTED):
+                    r, s = own_row[low : low + SORTED], single[low : low + SORTED]
+                    found = (own_key[low : low + SORTED], np.full(len(r), block.as_py()), r, ids[r], s - offsets[r])
+                    places = dict(zip(_PLACE, found)) | {"string": windows[s]}
+                    singles, later = _earliest({n: np.concatenate([singles[n], x]) if singles else x for n, x in places.items()})
+                    yield _single_records(later, decided=True)
+                    if len(singles["key"]) > SORTED:
+                        yield _single_records(singles, decided=False)
+                        singles = {}
             columns = {n: pa.array(np.concatenate(x), pa.int64()) for n, x in out.items()}
             yield pa.record_batch(columns | {"strings": pa.array(texts, pa.binary())})
+    if singles:
+        yield _single_records(singles, decided=False)
 
 
 def _sort_records(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -440,7 +477,8 @@ def cut_repeats(
     )
     names = schema.fieldNames()
     blocks = stored(source.mapInArrow(lambda b: _gather(b, text_column), "block long, documents binary"), "blocks")
-    anchors = blocks.mapInArrow(lambda b: _send_anchors(b, text_column, length, tasks * 4), "task long, block long, keys binary")
+    groups = max(tasks * 4, blocks.count() // ANSWERED)
+    anchors = blocks.mapInArrow(lambda b: _send_anchors(b, text_column, length, groups), "task long, block long, keys binary")
     answers = (
         anchors.repartition(tasks, "task")
         .sortWithinPartitions("task")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_one_of_each_group
-from orderlake.llm import hamming, simhash
-from orderlake.operators.components import components
+from orderlake.llm import hamming, repeats, simhash
 from orderlake.llm.repeats import cut_repeats
+from orderlake.operators.components import components
 
 
 def _smallest_reachable(count: int, links: list[tuple[int, int]]) -> list[int]:
@@ -95,6 +96,25 @@ def test_repeated_strings_equal_brute_force(spark, crowded):
     assert cut_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_string_in_every_block_arrives_once_a_task(monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED", 5000)  # sends what it holds after some 15 blocks
+    rng = random.Random(2)
+    footer = "".join(rng.choices("abcdefgh ", k=150))
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=300)) + footer) for i in range(40)]
+    documents = pa.table({"_place": [i for i, _ in rows], "text": [t for _, t in rows]}).to_batches()[0]
+    data, offsets = repeats.text_buffer(documents.column("text"))
+    anchors = np.unique(repeats.anchored_runs(data, offsets, 100)[0]).tobytes()
+    blocks = [
+        {"block": i, "documents": repeats._packed(documents.slice(i, 1)), "shared": [anchors], "many": [anchors]} for i in rng.sample(range(40), 40)
+    ]
+    sent = pa.Table.from_batches(repeats._send_records(iter(pa.Table.from_pylist(blocks).to_batches()), "_place", "text", 100)).to_pylist()
+    strings = [bytes(footer[i : i + 100], "utf-8") for i in range(51)]
+    arrived = [r for r in sent if r["strings"] in strings]
+    assert len(sent) == 40 * 351 and 51 <= len(arrived) <= 51 * 4
+    decided = [r for r in sent if r["strings"] is None]
+    assert decided and all(r["start"] >= 300 and r["document"] > 0 for r in decided)
+
+
 def test_cuts_through_characters_take_them_whole(spark):
     same = "x" * 120
     # The letters around the passage share their first and last bytes, so the repeated string begins and ends within them.
