@@ -305,10 +305,15 @@ def _earliest(places: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], dic
     return {n: x[~later] for n, x in places.items()}, {n: x[later] for n, x in places.items()}
 
 
+def _passed_on(block: np.ndarray) -> np.ndarray:
+    """Key of what is decided already. Any task may pass it on; a block's rows stay together, where they compress well."""
+    return _mix(block.astype(np.uint64), np.full(len(block), _A))
+
+
 def _single_records(places: dict[str, np.ndarray], decided: bool) -> pa.RecordBatch:
     size = len(places["key"])
-    if decided:  # any task may pass these on
-        places = places | {"key": _mix(places["start"].astype(np.uint64), places["key"])}
+    if decided:
+        places = places | {"key": _passed_on(places["block"])}
     columns = {n: pa.array(places[n].view(np.int64)) for n in _PLACE} | {"count": pa.array(np.ones(size, np.int64))}
     return pa.record_batch(columns | {"strings": pa.array([None] * size if decided else [x.tobytes() for x in places["string"]], pa.binary())})
 
@@ -345,7 +350,7 @@ def _send_records(batches: Iterator[pa.RecordBatch], name: str, text: str, lengt
                 )
                 record = own[record]
                 np.add.at(later, record, size)
-                add(_mix(start[record].astype(np.uint64), key[record]), row[record], start[record] + inside, size, [None] * len(record))
+                add(_passed_on(np.full(len(record), block.as_py())), row[record], start[record] + inside, size, [None] * len(record))
             send = np.isin(key, _keys(shared)) & (later < count)
             one_by_one = send & np.isin(key, _keys(many))
             at = np.flatnonzero(send & ~one_by_one)

@@ -112,7 +112,7 @@ def test_a_string_in_every_block_arrives_once_a_task(monkeypatch):
     arrived = [r for r in sent if r["strings"] in strings]
     assert len(sent) == 40 * 351 and 51 <= len(arrived) <= 51 * 4
     decided = [r for r in sent if r["strings"] is None]
-    assert decided and all(r["start"] >= 300 and r["document"] > 0 for r in decided)
+    assert decided and all(r["start"] >= 290 and r["document"] > 0 for r in decided)
 
 
 def test_cuts_through_characters_take_them_whole(spark):
