@@ -41,7 +41,10 @@ def complete_batch_partition(df: DataFrame, path: str, schema: T.StructType, bat
     left some of its files, a rerun adds the rest, and readers that have
     met the earlier files meet no row twice. ``schema`` is that of the stored table.
     """
-    written = read_or_empty(df.sparkSession, path, schema, fmt).filter(F.col(BATCH_COLUMN) == batch_id)
+    if fmt == "delta":
+        written = read_or_empty(df.sparkSession, path, schema, fmt).filter(F.col(BATCH_COLUMN) == batch_id)
+    else:  # only this batch's folder is listed, however many came before
+        written = read_or_empty(df.sparkSession, f"{path}/{BATCH_COLUMN}={batch_id}", schema, fmt)
     if not written.isEmpty():
         known = written.select(F.col(key).alias("_written_key"))
         df = df.join(known, df[key].eqNullSafe(known["_written_key"]), "left_anti")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
@@ -12,6 +14,7 @@ from orderlake.plans import ingest
 from orderlake.sources.topic import topic_files_source
 from orderlake.streaming import jobs
 from orderlake.streaming.batches import complete_batch_partition
+from orderlake.streaming.triggers import DRAINED_STATE
 from tests.compare import normalize
 from tests.helpers import T0, order_payload, scratch, silver_rows, topic_records, write_in_order
 
@@ -102,3 +105,16 @@ def test_daily_runs_continue_one_another(spark):
     gold = spark.read.parquet(layout.table("gold"))
     assert [r.window_start.strftime("%d %H:%M") for r in gold.orderBy("window_start").collect()] == ["01 00:01", "01 00:05", "02 00:01"]
     assert gold.agg(F.sum("total_sales")).first()[0] == 600000.0
+
+
+def test_drained_runs_leave_no_state_on_local_disk(spark):
+    """The checkpoint holds the state; copies on the executors' disks would add up run by run."""
+    topic, root = f"{scratch()}/topic", scratch()
+    local = Path(SparkFiles.getRootDirectory()).parent  # Spark keeps loaded state beside its files
+    before = set(local.iterdir())
+    for day in (1, 2):
+        payload = order_payload(order_id=f"o{day}", timestamp=f"2024-01-0{day}T00:00:00+00:00")
+        write_in_order([topic_records(spark, [payload], start=10 * day)], topic)
+        jobs.run_medallion(spark, topic_files_source(spark, topic), root)
+    assert [p.name for p in set(local.iterdir()) - before if "StateStore" in p.name] == []
+    assert [spark.conf.get(key, None) for key in DRAINED_STATE] == [None, None]
